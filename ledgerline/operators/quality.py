@@ -39,8 +39,16 @@ def gate_report(models: dict[str, DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return (out.withColumn("passed", (F.col("duplicate_keys") == 0) & (F.col("null_keys") == 0))
-            .orderBy("_order").drop("_order"))
+    return in_check_order(out.withColumn("passed", (F.col("duplicate_keys") == 0) & (F.col("null_keys") == 0))
+                          .drop("_order"))
+
+
+def in_check_order(report: DataFrame) -> DataFrame:
+    """Sort report rows by the gate's model order."""
+    order = F.lit(len(GATE_ORDER))
+    for i, (m, _) in reversed(list(enumerate(GATE_ORDER))):
+        order = F.when(F.col("model") == m, F.lit(i)).otherwise(order)
+    return report.orderBy(order)
 
 
 def enforce_gate(report_rows: Sequence) -> None:
@@ -75,14 +83,21 @@ def _check(name: str, cond: Column) -> tuple[str, Column]:
     return name, F.coalesce(cond, F.lit(False))
 
 
-CUSTOMER_RULES = [_not_null("first_name"), _not_null("last_name"), _not_null("email"),
-                  _too_long("first_name", 100), _too_long("last_name", 100), _too_long("email", 100)]
-ACCOUNT_RULES = [_not_null("customer_id"), _not_null("account_type"), _not_null("balance"), _not_null("currency"),
-                 _too_long("account_type", 50), _too_long("currency", 3),
-                 _check("balance_negative", F.col("balance") < 0)]
-TRANSACTION_RULES = [_not_null("account_id"), _not_null("run_type"), _not_null("amount"), _not_null("status"),
-                     _too_long("run_type", 50), _too_long("status", 20),
-                     _check("amount_not_positive", F.col("amount") <= 0)]
+def customer_rules() -> list[tuple[str, Column]]:
+    return [_not_null("first_name"), _not_null("last_name"), _not_null("email"),
+            _too_long("first_name", 100), _too_long("last_name", 100), _too_long("email", 100)]
+
+
+def account_rules() -> list[tuple[str, Column]]:
+    return [_not_null("customer_id"), _not_null("account_type"), _not_null("balance"), _not_null("currency"),
+            _too_long("account_type", 50), _too_long("currency", 3),
+            _check("balance_negative", F.col("balance") < 0)]
+
+
+def transaction_rules() -> list[tuple[str, Column]]:
+    return [_not_null("account_id"), _not_null("run_type"), _not_null("amount"), _not_null("status"),
+            _too_long("run_type", 50), _too_long("status", 20),
+            _check("amount_not_positive", F.col("amount") <= 0)]
 
 
 def source_constraints(customers: DataFrame, accounts: DataFrame, transactions: DataFrame) -> DataFrame:
@@ -90,9 +105,9 @@ def source_constraints(customers: DataFrame, accounts: DataFrame, transactions:
 
     `transactions` carries the source column name run_type (staged rows rename it back).
     """
-    return (constraint_violations("customers", customers, "customer_id", CUSTOMER_RULES)
-            .unionByName(constraint_violations("account", accounts, "account_id", ACCOUNT_RULES))
-            .unionByName(constraint_violations("transactions", transactions, "transaction_id", TRANSACTION_RULES)))
+    return (constraint_violations("customers", customers, "customer_id", customer_rules())
+            .unionByName(constraint_violations("account", accounts, "account_id", account_rules()))
+            .unionByName(constraint_violations("transactions", transactions, "transaction_id", transaction_rules())))
 
 
 def orphans(child: DataFrame, parent: DataFrame, table: str, key: str, ref: str, parent_key: str) -> DataFrame:
