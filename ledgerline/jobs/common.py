@@ -30,7 +30,7 @@ def fact(spark: SparkSession, root: str) -> DataFrame:
 
 def star(spark: SparkSession, root: str) -> DataFrame:
     s = staged(spark, root)
-    return M.star_join(M.fct_transactions(s["transactions"], s["account"]), s["customers"], s["account"])
+    return M.star_from_staged(s["transactions"], s["account"], s["customers"])
 
 
 def customer_history(spark: SparkSession, root: str) -> DataFrame:

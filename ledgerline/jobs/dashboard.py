@@ -19,7 +19,7 @@ def dashboard_kpis(spark: SparkSession, root: str) -> DataFrame:
     of a key shares it, so they equal the distinct staged keys, which is what is counted.
     """
     s = staged(spark, root)
-    return K.kpis(M.fct_transactions(s["transactions"], s["account"]), s["customers"], s["account"])
+    return K.kpis(M.fct_transactions(s["transactions"], s["account"]), s["customers"], s["account"], unique_keys=True)
 
 
 def sliced_dashboard_kpis(spark: SparkSession, root: str, **slicers) -> DataFrame:
@@ -27,11 +27,11 @@ def sliced_dashboard_kpis(spark: SparkSession, root: str, **slicers) -> DataFram
     account-type slicer moves the account count; the customer count never moves."""
     sl = {**SLICERS, **slicers}
     s = staged(spark, root)
-    facts = M.slice_facts(M.star_join(M.fct_transactions(s["transactions"], s["account"]), s["customers"], s["account"]), **sl)
+    facts = M.slice_facts(M.star_from_staged(s["transactions"], s["account"], s["customers"]), **sl)
     accounts = s["account"]
     if sl.get("account_types") is not None:
         accounts = accounts.where(F.col("account_type").isin(list(sl["account_types"])))
-    return K.kpis(facts, s["customers"], accounts)
+    return K.kpis(facts, s["customers"], accounts, unique_keys=True)
 
 
 def money_flow_daily(spark: SparkSession, root: str) -> DataFrame:

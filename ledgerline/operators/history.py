@@ -124,7 +124,8 @@ def run_buckets(runs: DataFrame, max_runs: int = 200_000) -> tuple[DataFrame, in
     span of the schedule, not with the data, and its size is checked before it is
     broadcast. Also returns the day of the first run; earlier rows belong to that run.
     """
-    n = runs.count()
+    stats = runs.agg(F.count(F.lit(1)).alias("n"), F.min(F.unix_micros("run_at")).alias("first_us")).first()
+    n = stats["n"]
     if n == 0:
         raise ValueError("no runs to apply")
     if n > max_runs:
@@ -136,8 +137,7 @@ def run_buckets(runs: DataFrame, max_runs: int = 200_000) -> tuple[DataFrame, in
     last_day = F.floor(F.col("hi_us") / F.lit(US_PER_DAY)).cast("bigint")
     first_day = F.coalesce(F.floor(F.col("lo_us") / F.lit(US_PER_DAY)).cast("bigint"), last_day)
     buckets = iv.withColumn("_day", F.explode(F.sequence(first_day, last_day)))
-    first_run_day = runs.agg(F.min(F.unix_micros("run_at"))).first()[0] // US_PER_DAY
-    return buckets, int(first_run_day)
+    return buckets, int(stats["first_us"] // US_PER_DAY)
 
 
 def assign_runs(log: DataFrame, runs: DataFrame, ts_ms: str = "ts_ms") -> DataFrame:

@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from ledgerline.functions.columns import money_total, utc_day, utc_month
 
 
-def kpis(fact: DataFrame, customers: DataFrame, accounts: DataFrame) -> DataFrame:
+def kpis(fact: DataFrame, customers: DataFrame, accounts: DataFrame, unique_keys: bool = False) -> DataFrame:
     """Total volume, distinct customers, fact rows and distinct accounts, as one row.
 
     One aggregate over the union of the three inputs' needed columns, so there is no join.
+    With `unique_keys` the customer and account inputs hold one row per key (staged rows),
+    so their distinct counts are plain counts and need no distinct aggregation.
     """
     null_s, null_m = F.lit(None).cast("string"), F.lit(None).cast("decimal(18,2)")
     rows = (fact.select(F.col("amount").cast("decimal(18,2)").alias("amount"), F.lit(1).alias("is_fact"),
@@ -25,11 +27,12 @@ def kpis(fact: DataFrame, customers: DataFrame, accounts: DataFrame) -> DataFram
                                           F.col("customer_id").cast("string"), null_s.alias("account_id")))
             .unionByName(accounts.select(null_m.alias("amount"), F.lit(0).alias("is_fact"), null_s.alias("customer_id"),
                                          F.col("account_id").cast("string"))))
+    count = F.count if unique_keys else F.count_distinct
     return rows.agg(
         money_total("amount").alias("total_volume"),
-        F.count_distinct("customer_id").alias("total_customers"),
+        count("customer_id").alias("total_customers"),
         F.coalesce(F.sum("is_fact"), F.lit(0)).cast("bigint").alias("total_transactions"),
-        F.count_distinct("account_id").alias("total_accounts"))
+        count("account_id").alias("total_accounts"))
 
 
 def money_flow(fact: DataFrame, grain: str = "day") -> DataFrame:

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from ledgerline import schemas as S
 from ledgerline.functions.columns import utc_day_of_millis
 
-# Relative standard deviation of the approximate distinct counts: 0.5 % keeps a 2 % bound
-# at four standard deviations.
-APPROX_RSD = 0.005
+# Relative standard deviation of the approximate distinct counts (HyperLogLog++ with 2^15
+# registers, 0.57 % standard error): the 2 % bound holds at 3.5 standard errors. Below
+# about 80,000 distinct values the estimate uses linear counting and is near exact.
+APPROX_RSD = 0.008
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:

@@ -114,6 +114,15 @@ def star_join(fact: DataFrame, customers: DataFrame, accounts: DataFrame) -> Dat
     return fact.join(names, "customer_id", "left").join(acct, "account_id", "left").select(*STAR_COLUMNS)
 
 
+def star_from_staged(stg_txn: DataFrame, stg_acct: DataFrame, stg_cust: DataFrame) -> DataFrame:
+    """The star built straight from staging: one join to the accounts brings both the
+    fact's owner and the account's type and currency, then one join adds the name.
+    Equal to `star_join(fct_transactions(stg_txn, stg_acct), stg_cust, stg_acct)`."""
+    acct = stg_acct.select("account_id", "customer_id", "account_type", "currency")
+    names = stg_cust.select("customer_id", full_name().alias("full_name"))
+    return stg_txn.join(acct, "account_id", "left").join(names, "customer_id", "left").select(*STAR_COLUMNS)
+
+
 def slice_facts(star: DataFrame, start=None, end=None, account_types=None, transaction_types=None) -> DataFrame:
     """The dashboard slicers, combined with AND: start <= event_time < end, and exact
     membership of account_type and transaction_type. An absent slicer keeps everything."""
