@@ -152,3 +152,19 @@ def end_to_end_refresh(spark: SparkSession, root: str, out: str | None = None) -
     fact = M.fct_transactions(stg_t, stg_a)
     fact.write.mode("overwrite").parquet(join_path(out, "fct_transactions"))
     return spark.read.parquet(join_path(out, "fct_transactions"))
+
+
+def run_pipeline(spark: SparkSession, root: str, run_at: str, target: str, run_id: str = "1",
+                 state=None, enforce: bool = True):
+    """The daily job in order: load new landed objects once, stage the raw logs together
+    with every committed load, extend history, rebuild dimensions, upsert the fact, gate.
+
+    Returns (outcomes of this run's load, gate report, refresh state for the next run).
+    A failing gate raises after its report is written.
+    """
+    lake = join_path(target, "lake")
+    outcomes = load_landed(spark, src.landed_files(spark, root), lake)
+    raw = {t: combined_log({"raw": src.raw_log(spark, root, t), "landed": committed_rows(spark, lake, t)}, t)
+           .drop("_source") for t in S.TABLES}
+    report, new_state = run_refresh(spark, raw, run_id, run_at, join_path(target, "marts"), state, enforce)
+    return outcomes, report, new_state

@@ -240,3 +240,27 @@ def preview(decoded: DataFrame, pattern: str, n: int = 5) -> DataFrame:
     return (rows.orderBy(F.col("seq").asc_nulls_last(), "file_name", F.col("transaction_id").asc_nulls_last())
             .limit(n).select("file_name", "transaction_id", "account_id", "run_type", "amount",
                              "related_account_id", "seq"))
+
+
+def landing_objects(spark, bucket_root: str, table: str | None = None) -> DataFrame:
+    """Objects under a landing prefix as `(path, modification_time, length, content)` rows,
+    read recursively with the binaryFile source (the shape the load jobs take)."""
+    from ledgerline.session import join_path
+
+    root = join_path(bucket_root, table) if table else bucket_root
+    return (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+            .select("path", F.col("modificationTime").alias("modification_time"), "length", "content"))
+
+
+def land_parquet(records: DataFrame, root: str, table: str, max_rows_per_file: int | None = None) -> bool:
+    """Append change records of one table to `<root>/<table>` as Parquet; an empty input
+    writes nothing (Spark would still write one empty file). Returns whether it wrote."""
+    from ledgerline.session import join_path
+
+    if records.isEmpty():
+        return False
+    w = records.write.mode("append")
+    if max_rows_per_file:
+        w = w.option("maxRecordsPerFile", max_rows_per_file)
+    w.parquet(join_path(root, table))
+    return True

@@ -27,3 +27,20 @@ def has_files(spark: SparkSession, path: str) -> bool:
         if not name.startswith(("_", ".")):
             return True
     return False
+
+
+def materialize(df, name: str, mode: str = "view", path: str | None = None):
+    """Publish a model as a temporary view, or as a table fully replaced at `path`.
+
+    A table is written to a new location and never over the data it is computed from;
+    the view named `name` then reads the written copy.
+    """
+    if mode == "view":
+        df.createOrReplaceTempView(name)
+        return df
+    if mode != "table" or not path:
+        raise ValueError("mode is 'view', or 'table' with a path")
+    df.write.mode("overwrite").parquet(path)
+    out = df.sparkSession.read.parquet(path)
+    out.createOrReplaceTempView(name)
+    return out
