@@ -126,8 +126,6 @@ def run_buckets(runs: DataFrame, max_runs: int = 200_000) -> tuple[DataFrame, in
     """
     stats = runs.agg(F.count(F.lit(1)).alias("n"), F.min(F.unix_micros("run_at")).alias("first_us")).first()
     n = stats["n"]
-    if n == 0:
-        raise ValueError("no runs to apply")
     if n > max_runs:
         raise ValueError(f"{n} runs exceed the broadcast bound of {max_runs}")
     w = Window.orderBy("run_at", "run_id")
@@ -137,7 +135,8 @@ def run_buckets(runs: DataFrame, max_runs: int = 200_000) -> tuple[DataFrame, in
     last_day = F.floor(F.col("hi_us") / F.lit(US_PER_DAY)).cast("bigint")
     first_day = F.coalesce(F.floor(F.col("lo_us") / F.lit(US_PER_DAY)).cast("bigint"), last_day)
     buckets = iv.withColumn("_day", F.explode(F.sequence(first_day, last_day)))
-    return buckets, int(stats["first_us"] // US_PER_DAY)
+    # With no runs nothing is assigned; the first day is then irrelevant.
+    return buckets, int((stats["first_us"] or 0) // US_PER_DAY)
 
 
 def assign_runs(log: DataFrame, runs: DataFrame, ts_ms: str = "ts_ms") -> DataFrame:
