@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline.operators import ledger as L
 from ledgerline.operators import profiling as P
@@ -45,3 +46,26 @@ def daily_closing_balances(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_daily_active_accounts(spark: SparkSession, root: str) -> DataFrame:
     return P.approx_daily_active(src.raw_log(spark, root, "account"))
+
+
+DORMANT_DAYS = 30
+
+
+def dormant_accounts(spark: SparkSession, root: str, days: int = DORMANT_DAYS) -> DataFrame:
+    """Current accounts without a posting in the `days` days before the newest transaction
+    change in the log, with their live balance and last posting time (null if none).
+
+    The last posting per account is an aggregate with a map-side partial step; the newest
+    change is a scalar subquery evaluated once.
+    """
+    raw_t = src.raw_log(spark, root, "transactions")
+    current = M.current_transactions(raw_t)
+    legs = L.postings(current).join(current.select("transaction_id", "ts_ms"), "transaction_id")
+    last = legs.groupBy("account_id").agg(F.max("ts_ms").alias("_last_ms"))
+    newest = raw_t.agg(F.max("ts_ms")).scalar()
+    accounts = M.stg_account(src.raw_log(spark, root, "account")).withColumn(
+        "_id", F.col("account_id").cast("bigint"))
+    j = accounts.join(last.withColumnRenamed("account_id", "_id"), "_id", "left")
+    idle = F.col("_last_ms").isNull() | (F.col("_last_ms") < newest - F.lit(days * 86_400_000))
+    return j.where(idle).select(
+        "account_id", "customer_id", "balance", F.timestamp_millis("_last_ms").alias("last_posting_at"))

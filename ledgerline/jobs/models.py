@@ -144,3 +144,25 @@ def fact_owner_moves(spark: SparkSession, root: str) -> DataFrame:
     return (f.where(F.col("account_id").isNotNull()).join(at_event, "transaction_id", "inner")
             .where(~F.col("owner_at_event").eqNullSafe(F.col("customer_id")))
             .select("transaction_id", "account_id", "owner_at_event", F.col("customer_id").alias("current_owner")))
+
+
+def customer_history_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Each tracked customer column that changed between consecutive history versions:
+    old and new value and the run (valid_from of the later version) that recorded it.
+
+    Consecutive versions are paired with `lag` over each customer's few versions, and the
+    changed columns are unpivoted in place with an array of structs.
+    """
+    h = customer_history(spark, root)
+    w = Window.partitionBy("customer_id").orderBy("valid_from")
+    pairs = h.select("customer_id", "valid_from", F.lag("valid_from").over(w).alias("_prev_from"),
+                     *[F.col(c) for c in M.CUSTOMER_TRACKED],
+                     *[F.lag(c).over(w).alias(f"_old_{c}") for c in M.CUSTOMER_TRACKED])
+    changes = F.array(*[F.when(~F.col(f"_old_{c}").eqNullSafe(F.col(c)),
+                               F.struct(F.lit(c).alias("column_name"), F.col(f"_old_{c}").alias("old_value"),
+                                        F.col(c).alias("new_value")))
+                        for c in M.CUSTOMER_TRACKED])
+    return (pairs.where(F.col("_prev_from").isNotNull())
+            .select("customer_id", F.explode(F.filter(changes, lambda x: x.isNotNull())).alias("c"),
+                    F.col("valid_from").alias("changed_at"))
+            .select("customer_id", "c.column_name", "c.old_value", "c.new_value", "changed_at"))
