@@ -135,16 +135,27 @@ def load_landed(spark: SparkSession, landed: DataFrame, target: str) -> DataFram
     return spark.read.parquet(join_path(ledger, f"load_id={load_id}")).drop("load_id")
 
 
-def committed_rows(spark: SparkSession, target: str, table: str) -> DataFrame:
-    """Rows appended by committed loads to one raw table (empty if nothing loaded yet)."""
+def committed_loads(spark: SparkSession, target: str) -> list[str]:
+    """Ids of the committed loads under `target` (one per load run)."""
+    ledger = join_path(target, LEDGER)
+    if not path_exists(spark, ledger):
+        return []
+    return [r["load_id"] for r in spark.read.parquet(ledger).select("load_id").distinct().collect()]
+
+
+def committed_rows(spark: SparkSession, target: str, table: str, exclude_loads=()) -> DataFrame:
+    """Rows appended by committed loads to one raw table (empty if nothing loaded yet),
+    leaving out the loads named in `exclude_loads`."""
     schema = S.RAW_SCHEMA[table]
     ledger = join_path(target, LEDGER)
     path = join_path(target, S.RAW_TABLE[table])
     if not (path_exists(spark, ledger) and path_exists(spark, path)):
         return spark.createDataFrame([], T.StructType([T.StructField("path", T.StringType()), *schema.fields]))
     committed = spark.read.parquet(ledger).select("load_id").distinct()
+    if exclude_loads:
+        committed = committed.where(~F.col("load_id").isin(list(exclude_loads)))
     rows = spark.read.parquet(path)
-    return rows.join(F.broadcast(committed), "load_id", "left_semi").drop("load_id")
+    return rows.join(committed, "load_id", "left_semi").drop("load_id")
 
 
 def landed_files_load(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:

@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ledgerline import schemas as S
-from ledgerline.functions.columns import id_text, instant
-from ledgerline.jobs.common import account_history, customer_history, fact, staged, star
+from ledgerline.functions.columns import id_text
+from ledgerline.jobs.common import account_history, customer_history, fact, star
 from ledgerline.operators.asof import asof_latest
 from ledgerline.operators.history import latest_per_key
 from ledgerline.plans import models as M

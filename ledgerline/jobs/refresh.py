@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from ledgerline import schemas as S
 from ledgerline.jobs.common import successful_runs
-from ledgerline.jobs.landing import committed_rows, load_landed
+from ledgerline.jobs.landing import committed_loads, committed_rows, load_landed
 from ledgerline.jobs.streams import land_change_stream
 from ledgerline.operators import quality as Q
 from ledgerline.operators.history import assign_runs, latest_per_key, upsert
 from ledgerline.plans import models as M
-from ledgerline.plans.refresh import run_refresh
+from ledgerline.plans.refresh import advance_staging, run_refresh
 from ledgerline.session import join_path, run_dir
 from ledgerline.sources import tables as src
 from ledgerline.streaming import landing as SL
@@ -156,15 +156,31 @@ def end_to_end_refresh(spark: SparkSession, root: str, out: str | None = None) -
 
 def run_pipeline(spark: SparkSession, root: str, run_at: str, target: str, run_id: str = "1",
                  state=None, enforce: bool = True):
-    """The daily job in order: load new landed objects once, stage the raw logs together
-    with every committed load, extend history, rebuild dimensions, upsert the fact, gate.
+    """The daily job in order: load new landed objects once, fold the changes that arrived
+    into staging, extend history, rebuild dimensions, upsert the fact, gate.
 
-    Returns (outcomes of this run's load, gate report, refresh state for the next run).
-    A failing gate raises after its report is written.
+    The first run stages the raw logs and every committed load; later runs fold in only
+    the loads committed since (`advance_staging`), so a run's cost follows what arrived.
+    Returns (outcomes of this run's load, gate report, state for the next run). A failing
+    gate raises after its report is written.
     """
     lake = join_path(target, "lake")
     outcomes = load_landed(spark, src.landed_files(spark, root), lake)
-    raw = {t: combined_log({"raw": src.raw_log(spark, root, t), "landed": committed_rows(spark, lake, t)}, t)
-           .drop("_source") for t in S.TABLES}
-    report, new_state = run_refresh(spark, raw, run_id, run_at, join_path(target, "marts"), state, enforce)
+    loads = committed_loads(spark, lake)
+    staged_paths, staged = {}, {}
+    for t in S.TABLES:
+        key = S.PRIMARY_KEY[t]
+        path = join_path(target, "staged", t, f"run={run_id}")
+        if state is None or state.staged is None:
+            new_rows = combined_log({"raw": src.raw_log(spark, root, t),
+                                     "landed": committed_rows(spark, lake, t)}, t).drop("_source")
+            previous = None
+        else:
+            new_rows = committed_rows(spark, lake, t, exclude_loads=state.applied_loads)
+            previous = spark.read.parquet(state.staged[t])
+        staged[t] = advance_staging(spark, previous, new_rows.select(*[f.name for f in S.RAW_SCHEMA[t].fields]), key, path)
+        staged_paths[t] = path
+    report, new_state = run_refresh(spark, staged, run_id, run_at, join_path(target, "marts"), state, enforce,
+                                    prestaged=True)
+    new_state.staged, new_state.applied_loads = staged_paths, tuple(loads)
     return outcomes, report, new_state

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import quality as Q
-from ledgerline.operators.history import scd2_merge, upsert
+from ledgerline.operators.history import latest_per_key, scd2_merge, upsert
 from ledgerline.plans import models as M
 from ledgerline.session import join_path
 
@@ -27,6 +27,9 @@ class RefreshState:
     account_history: str | None = None
     fact: str | None = None
     last_run_at: str | None = None
+    # Latest non-delete raw row per key of each table, and the loads already folded in.
+    staged: dict[str, str] | None = None
+    applied_loads: tuple[str, ...] = ()
 
 
 def _read(spark: SparkSession, path: str | None) -> DataFrame | None:
@@ -34,11 +37,14 @@ def _read(spark: SparkSession, path: str | None) -> DataFrame | None:
 
 
 def run_refresh(spark: SparkSession, raw: dict[str, DataFrame], run_id, run_at: str, target: str,
-                state: RefreshState | None = None, enforce: bool = True) -> tuple[DataFrame, RefreshState]:
+                state: RefreshState | None = None, enforce: bool = True,
+                prestaged: bool = False) -> tuple[DataFrame, RefreshState]:
     """One refresh at `run_at` over change rows with ts_ms at or before it.
 
-    Returns the gate report and the new state. Raises ValueError for a run time not after
-    the last applied one and QualityGateError after publishing the report of a failing run.
+    With `prestaged`, `raw` already holds the latest non-delete row per key of each table
+    (see `advance_staging`) and is used as it is. Returns the gate report and the new
+    state. Raises ValueError for a run time not after the last applied one and
+    QualityGateError after publishing the report of a failing run.
     """
     state = state or RefreshState()
     t = F.lit(run_at).cast("timestamp")
@@ -46,11 +52,16 @@ def run_refresh(spark: SparkSession, raw: dict[str, DataFrame], run_id, run_at:
         later = spark.range(1).select((t > F.lit(state.last_run_at).cast("timestamp")).alias("ok")).first()["ok"]
         if not later:
             raise ValueError(f"run time {run_at} is not after the last applied run {state.last_run_at}")
-    cutoff = F.unix_micros(t)
-    seen = {k: v.where(F.col("ts_ms") * F.lit(1000) <= cutoff) for k, v in raw.items()}
-    stg_c = M.stg_customers(seen["customers"])
-    stg_a = M.stg_account(seen["account"])
-    stg_t = M.stg_transactions(seen["transactions"])
+    if prestaged:
+        stg_c = M.shape_customers(raw["customers"])
+        stg_a = M.shape_account(raw["account"])
+        stg_t = M.shape_transactions(raw["transactions"])
+    else:
+        cutoff = F.unix_micros(t)
+        seen = {k: v.where(F.col("ts_ms") * F.lit(1000) <= cutoff) for k, v in raw.items()}
+        stg_c = M.stg_customers(seen["customers"])
+        stg_a = M.stg_account(seen["account"])
+        stg_t = M.stg_transactions(seen["transactions"])
     for name, df in (("stg_customers", stg_c), ("stg_account", stg_a), ("stg_transactions", stg_t)):
         df.createOrReplaceTempView(name)
     run = f"run={run_id}"
@@ -74,7 +85,20 @@ def run_refresh(spark: SparkSession, raw: dict[str, DataFrame], run_id, run_at:
     report_path = join_path(target, "gate", run)
     Q.gate_report(models).write.mode("overwrite").parquet(report_path)
     report = Q.in_check_order(spark.read.parquet(report_path))
-    new_state = RefreshState(hc_path, ha_path, fact_path, run_at)
+    new_state = RefreshState(hc_path, ha_path, fact_path, run_at, state.staged, state.applied_loads)
     if enforce:
         Q.enforce_gate(report.collect())
     return report, new_state
+
+
+def advance_staging(spark: SparkSession, previous: DataFrame | None, new_rows: DataFrame, key: str,
+                    path: str) -> DataFrame:
+    """Latest non-delete row per key of `previous` plus `new_rows`, written to `path`.
+
+    Keeping the row with the greatest (ts_ms, seq) is associative, so folding only the
+    changes that arrived since the last run into the previous result equals ranking the
+    whole log again: each run costs the new rows plus one row per key, not the whole log.
+    """
+    rows = new_rows if previous is None else previous.unionByName(new_rows.select(*previous.columns))
+    latest_per_key(rows, key).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

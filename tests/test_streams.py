@@ -5,7 +5,6 @@ import json
 import os
 
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
 from compare import diff
