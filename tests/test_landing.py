@@ -194,3 +194,72 @@ def test_preview_is_smallest_seq(spark):
                    if r[0].rsplit("/", 1)[1].startswith("transactions_20260524_")),
                   key=lambda r: (r[-1] is None, r[-1]))[:5]
     assert [r["seq"] for r in got] == [r[-1] for r in want]
+
+
+def readable_objects(folder):
+    for o in pq.read_table(os.path.join(folder, "landed_files.parquet")).to_pylist():
+        if not o["path"].endswith(".parquet"):
+            continue
+        try:
+            yield o, pq.read_table(io.BytesIO(o["content"]))
+        except Exception:
+            continue
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_schema_drift_matches_brute_force(spark, sf):
+    folder = data_dir(sf)
+    want = {}
+    for o, t in readable_objects(folder):
+        table = o["path"].split("://", 1)[1].split("/")[1]
+        types = {}
+        for f in t.schema:
+            types.setdefault(f.name.lower(), f.type)
+        for c in LD.DRIFT_COLUMNS.get(table, []):
+            ty = types.get(c)
+            kind = ("missing" if ty is None else "integer" if pa.types.is_integer(ty)
+                    else "floating" if pa.types.is_floating(ty) else "null" if pa.types.is_null(ty) else str(ty))
+            want[(table, c, kind)] = want.get((table, c, kind), 0) + 1
+    got = {(r["table_name"], r["column_name"], r["kind"]): r["files"] for r in J.landed_schema_drift(spark, folder).collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_late_changes_match_brute_force(spark, sf):
+    folder = data_dir(sf)
+    want = []
+    for t in S.TABLES:
+        newest = max(r["ts_ms"] for r in pq.read_table(os.path.join(folder, f"{S.RAW_TABLE[t]}.parquet"),
+                                                       columns=["ts_ms"]).to_pylist())
+        names = [f.name for f in S.RAW_SCHEMA[t].fields]
+        for r in brute_force_rows(folder, t):
+            row = dict(zip(["path", *names], r))
+            if row["ts_ms"] is not None and row["ts_ms"] < newest:
+                key = row[S.PRIMARY_KEY[t]]
+                want.append((t, row["path"], None if key is None else int(key), row["seq"], row["ts_ms"], newest - row["ts_ms"]))
+    got = [tuple(r) for r in J.late_landed_changes(spark, folder).collect()]
+    a, b, na, nb = diff(got, want)
+    assert (na, nb) == (0, 0), (a, b)
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_defaults_match_brute_force(spark, sf):
+    folder = data_dir(sf)
+    now = dt.datetime(2026, 6, 1)
+    present = {}
+    for o, t in readable_objects(folder):
+        present[o["path"]] = {f.name.lower() for f in t.schema}
+    want = []
+    for table, key, cols in (("account", "account_id", {"balance": decimal.Decimal("0.00"), "currency": "USD"}),
+                             ("transactions", "transaction_id", {"status": "COMPLETED"})):
+        names = [f.name for f in S.RAW_SCHEMA[table].fields]
+        for r in brute_force_rows(folder, table):
+            row = dict(zip(["path", *names], r))
+            have = present[row["path"]]
+            filled = {c: (row[c] if c in have else d) for c, d in cols.items()}
+            created = row["created_at"] if "created_at" in have else now
+            want.append((table, row["path"], row[key], row["seq"], filled.get("balance"), filled.get("currency"),
+                         filled.get("status"), created))
+    got = [tuple(r) for r in J.apply_defaults(spark, folder).collect()]
+    a, b, na, nb = diff(got, want)
+    assert (na, nb) == (0, 0), (a, b)

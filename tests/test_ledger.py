@@ -1,6 +1,9 @@
 """Ledger rules, the skew split of running balances, and the approximate counts."""
 
 import decimal
+import os
+
+import duckdb
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +15,7 @@ from ledgerline.jobs import changes, ledger, quality
 from ledgerline.operators import ledger as L
 from ledgerline.operators.asof import asof_latest
 from ledgerline.plans.models import current_transactions
+from ledgerline.sources import messages as msg
 from ledgerline.sources import tables as src
 
 D = decimal.Decimal
@@ -87,3 +91,25 @@ def test_bootstrap_parts(spark):
     streamed = out.where("origin = 'stream'")
     deletes = streamed.where("op = 'd'")
     assert deletes.where("customer_id IS NOT NULL OR account_id IS NULL").count() == 0
+
+
+def streams_landed_accounts(spark, folder):
+    m = src.change_messages(spark, folder)
+    return msg.decode(m).where("table_name = 'account'").count()
+
+
+def test_bootstrap_matches_duckdb(spark):
+    folder = data_dir("sf0.01")
+    con = duckdb.connect()
+    snap = con.sql(f"""
+        SELECT account_id, customer_id, account_type, balance, currency, 'r', 1779408000000, 'snapshot'
+        FROM read_parquet('{os.path.join(folder, "raw_account.parquet")}') WHERE op IS DISTINCT FROM 'd'
+        QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY ts_ms DESC NULLS LAST, seq DESC NULLS LAST) = 1
+    """).fetchall()
+    out = changes.cdc_bootstrap(spark, folder)
+    got_snap = [tuple(r) for r in out.where("origin = 'snapshot'").collect()]
+    a, b, na, nb = diff(got_snap, snap)
+    assert (na, nb) == (0, 0), (a, b)
+    streamed = out.where("origin = 'stream'")
+    landed = streams_landed_accounts(spark, folder)
+    assert streamed.count() == landed
