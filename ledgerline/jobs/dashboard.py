@@ -35,34 +35,42 @@ def sliced_dashboard_kpis(spark: SparkSession, root: str, **slicers) -> DataFram
 
 
 def money_flow_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Volume and count per UTC day and transaction type."""
     return K.money_flow(fact(spark, root), "day")
 
 
 def money_flow_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Volume and count per UTC month and transaction type."""
     return K.money_flow(fact(spark, root), "month")
 
 
 def net_flow_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Money in (deposits) against money out (withdrawals and transfers) per UTC day."""
     return K.net_flow(fact(spark, root), "day")
 
 
 def type_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Count and share of each transaction type among all facts."""
     return K.type_distribution(fact(spark, root))
 
 
 def volume_by_customer_account_type(spark: SparkSession, root: str) -> DataFrame:
+    """Volume and count by customer display name and account type (namesakes merged)."""
     return K.volume_by_name_and_type(star(spark, root))
 
 
 def most_active_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Number of facts per customer display name, with a null group for unmatched facts."""
     return K.activity_by_name(star(spark, root))
 
 
 def top_customers_by_volume(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """The n display names with the largest transaction volume, ranked."""
     return K.top_names(star(spark, root), "volume", n)
 
 
 def top_customers_by_activity(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """The n display names with the most transactions, ranked."""
     return K.top_names(star(spark, root), "transactions", n)
 
 
@@ -98,3 +106,17 @@ def transfer_flows(spark: SparkSession, root: str) -> DataFrame:
                "related_account_id", "left"))
     return j.groupBy("from_customer", "to_customer").agg(F.count(F.lit(1)).alias("transfers"),
                                                          money_total("amount").alias("volume"))
+
+
+def top_customers_by_account_type(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """The n display names with the largest volume, split by account type: each top name's
+    volume and transaction count per account type, with the name's overall rank.
+
+    The ranking aggregates per name first; the split is a semi join of the per-type
+    aggregate to the n ranked names, so no fact row is joined twice.
+    """
+    s = star(spark, root)
+    top = K.top_names(s, "volume", n).select("rank", "full_name")
+    split = K.volume_by_name_and_type(s.where(F.col("full_name").isNotNull()))
+    return (split.join(F.broadcast(top), "full_name", "inner")
+            .select("rank", "full_name", "account_type", "volume", "transactions"))

@@ -34,10 +34,12 @@ def landed_rows_customers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def landed_rows_account(spark: SparkSession, root: str) -> DataFrame:
+    """Account change rows that loading the landed objects appends, typed like raw_account."""
     return _landed_rows(spark, root, "account")
 
 
 def landed_rows_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Transaction change rows that loading the landed objects appends, typed like raw_transactions."""
     return _landed_rows(spark, root, "transactions")
 
 
@@ -47,6 +49,7 @@ def load_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def landed_schema_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Landed objects per table, id or money column and physical type kind."""
     return LD.schema_drift(_decoded(spark, root))
 
 

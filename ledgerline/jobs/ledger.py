@@ -37,14 +37,17 @@ def balance_reconcile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def busiest_accounts(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
+    """The n accounts with the most postings, with their turnover."""
     return L.busiest(_postings(spark, root), n)
 
 
 def daily_closing_balances(spark: SparkSession, root: str) -> DataFrame:
+    """Closing stored balance of each account on each UTC day it changed."""
     return P.daily_closing(src.raw_log(spark, root, "account"))
 
 
 def approx_daily_active_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct accounts with a balance change per UTC day."""
     return P.approx_daily_active(src.raw_log(spark, root, "account"))
 
 

@@ -63,6 +63,7 @@ def fct_transactions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def star_join(spark: SparkSession, root: str) -> DataFrame:
+    """The star model: each fact with its customer's display name and its account's type and currency."""
     return star(spark, root)
 
 
@@ -87,10 +88,12 @@ def scd2_account(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_customers(spark: SparkSession, root: str, current_only: bool = False) -> DataFrame:
+    """Customer dimension: every history version (or only current ones), without validity columns."""
     return M.dim_customers(customer_history(spark, root), current_only)
 
 
 def dim_account(spark: SparkSession, root: str, current_only: bool = False) -> DataFrame:
+    """Account dimension: every history version with its frozen balance (or only current ones)."""
     return M.dim_account(account_history(spark, root), current_only)
 
 

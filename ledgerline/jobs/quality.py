@@ -13,26 +13,32 @@ from ledgerline.sources import tables as src
 
 
 def distinct_ops(spark: SparkSession, root: str) -> DataFrame:
+    """Kinds of change present in each raw change log."""
     return P.distinct_ops(src.raw_logs(spark, root))
 
 
 def distinct_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct primary keys (and account owners) in each raw change log."""
     return P.distinct_keys(src.raw_logs(spark, root))
 
 
 def row_count(spark: SparkSession, root: str) -> DataFrame:
+    """All, update and delete rows of each raw change log."""
     return P.row_counts(src.raw_logs(spark, root))
 
 
 def replay_report(spark: SparkSession, root: str) -> DataFrame:
+    """Changes, changes held more than once, and surplus rows per raw change log."""
     return P.replays(src.raw_logs(spark, root))
 
 
 def event_time_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Raw rows whose stored event_time disagrees with ts_ms, by offset in minutes."""
     return P.event_time_offsets(src.raw_logs(spark, root))
 
 
 def approx_kpi_distinct_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct customers, accounts and transactions in the raw logs."""
     return P.approx_distinct_keys(src.raw_logs(spark, root))
 
 
@@ -52,6 +58,7 @@ def fk_orphans(spark: SparkSession, root: str) -> DataFrame:
 
 
 def transfer_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions breaking the transfer rules, with the first broken rule."""
     s = staged(spark, root)
     return Q.transfer_violations(s["transactions"], s["account"])
 
@@ -69,4 +76,5 @@ def cascade_delete(spark: SparkSession, root: str) -> DataFrame:
 
 
 def namesake_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Display names held by more than one customer."""
     return Q.namesakes(staged(spark, root)["customers"])
