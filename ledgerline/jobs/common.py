@@ -15,6 +15,7 @@ def successful_runs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def staged(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The three staged tables, keyed by source table name."""
     raw = src.raw_logs(spark, root)
     return {
         "customers": M.stg_customers(raw["customers"]),
@@ -24,18 +25,22 @@ def staged(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def fact(spark: SparkSession, root: str) -> DataFrame:
+    """The transaction fact over the whole raw logs."""
     raw = src.raw_logs(spark, root)
     return M.fct_transactions(M.stg_transactions(raw["transactions"]), M.stg_account(raw["account"]))
 
 
 def star(spark: SparkSession, root: str) -> DataFrame:
+    """The star rows (fact with display name, account type and currency)."""
     s = staged(spark, root)
     return M.star_from_staged(s["transactions"], s["account"], s["customers"])
 
 
 def customer_history(spark: SparkSession, root: str) -> DataFrame:
+    """Customer history after every successful refresh run."""
     return M.scd2_customers(src.raw_log(spark, root, "customers"), successful_runs(spark, root))
 
 
 def account_history(spark: SparkSession, root: str) -> DataFrame:
+    """Account history after every successful refresh run."""
     return M.scd2_account(src.raw_log(spark, root, "account"), successful_runs(spark, root))
