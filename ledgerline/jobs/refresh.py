@@ -113,7 +113,8 @@ def fct_incremental_merge(spark: SparkSession, root: str, cutoff_ms: int = MERGE
                              M.stg_account(raw_a.where(F.col("ts_ms") < cutoff_ms)))
     old.write.mode("overwrite").parquet(join_path(out, "v=1"))
     target = spark.read.parquet(join_path(out, "v=1"))
-    merged = upsert(target, incremental_fact_source(raw_t, raw_a, target, cutoff_ms), "transaction_id")
+    incremental_fact_source(raw_t, raw_a, target, cutoff_ms).write.mode("overwrite").parquet(join_path(out, "source"))
+    merged = upsert(target, spark.read.parquet(join_path(out, "source")), "transaction_id")
     merged.write.mode("overwrite").parquet(join_path(out, "v=2"))
     return spark.read.parquet(join_path(out, "v=2")).select(*S.FACT_COLUMNS)
 

@@ -17,6 +17,7 @@ from ledgerline.operators import quality as Q
 from ledgerline.operators.history import latest_per_key, scd2_merge, upsert
 from ledgerline.plans import models as M
 from ledgerline.session import join_path
+from ledgerline.storage import materialize
 
 
 @dataclass
@@ -52,6 +53,7 @@ def run_refresh(spark: SparkSession, raw: dict[str, DataFrame], run_id, run_at:
         later = spark.range(1).select((t > F.lit(state.last_run_at).cast("timestamp")).alias("ok")).first()["ok"]
         if not later:
             raise ValueError(f"run time {run_at} is not after the last applied run {state.last_run_at}")
+    run = f"run={run_id}"
     if prestaged:
         stg_c = M.shape_customers(raw["customers"])
         stg_a = M.shape_account(raw["account"])
@@ -59,12 +61,16 @@ def run_refresh(spark: SparkSession, raw: dict[str, DataFrame], run_id, run_at:
     else:
         cutoff = F.unix_micros(t)
         seen = {k: v.where(F.col("ts_ms") * F.lit(1000) <= cutoff) for k, v in raw.items()}
-        stg_c = M.stg_customers(seen["customers"])
-        stg_a = M.stg_account(seen["account"])
-        stg_t = M.stg_transactions(seen["transactions"])
+        # Each log is ranked once per run: staging is written and read back, then feeds
+        # both history and the fact.
+        stg_c = materialize(M.stg_customers(seen["customers"]), "stg_customers", "table",
+                            join_path(target, "stg_customers", run))
+        stg_a = materialize(M.stg_account(seen["account"]), "stg_account", "table",
+                            join_path(target, "stg_account", run))
+        stg_t = materialize(M.stg_transactions(seen["transactions"]), "stg_transactions", "table",
+                            join_path(target, "stg_transactions", run))
     for name, df in (("stg_customers", stg_c), ("stg_account", stg_a), ("stg_transactions", stg_t)):
         df.createOrReplaceTempView(name)
-    run = f"run={run_id}"
     hc_path = join_path(target, "history_customers", run)
     ha_path = join_path(target, "history_account", run)
     scd2_merge(_read(spark, state.customers_history), stg_c.select(*M.SCD2_CUSTOMERS), "customer_id",
@@ -75,7 +81,11 @@ def run_refresh(spark: SparkSession, raw: dict[str, DataFrame], run_id, run_at:
     M.dim_customers(hist_c).write.mode("overwrite").parquet(join_path(target, "dim_customers"))
     M.dim_account(hist_a).write.mode("overwrite").parquet(join_path(target, "dim_account"))
     fact_path = join_path(target, "fct_transactions", run)
-    upsert(_read(spark, state.fact), M.fct_transactions(stg_t, stg_a), "transaction_id").write.mode(
+    # The source is written first, so the duplicate-key check and the merge read it
+    # instead of computing the join twice.
+    source_path = join_path(target, "fct_source", run)
+    M.fct_transactions(stg_t, stg_a).write.mode("overwrite").parquet(source_path)
+    upsert(_read(spark, state.fact), spark.read.parquet(source_path), "transaction_id").write.mode(
         "overwrite").parquet(fact_path)
     models = {
         "fct_transactions": spark.read.parquet(fact_path),
