@@ -33,7 +33,7 @@ def main(argv=None) -> int:
     run = sub.add_parser("run", help="run one job")
     run.add_argument("job")
     run.add_argument("--root", required=True, help="folder holding <table>.parquet")
-    run.add_argument("--out", help="write the result as Parquet here")
+    run.add_argument("--out", help="write the result as Parquet to this new path")
     run.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     run.add_argument("--master", help="Spark master, for example local[8]")
     args = parser.parse_args(argv)
@@ -51,7 +51,7 @@ def main(argv=None) -> int:
     spark = build_session(args.master)
     df = registry[args.job](spark, args.root)
     if args.out:
-        df.write.mode("overwrite").parquet(args.out)
+        df.write.mode("errorifexists").parquet(args.out)
     else:
         df.show(args.show, truncate=False)
     return 0

@@ -3,6 +3,8 @@ and the whole job from stream and landing bucket to the published fact."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -107,7 +109,7 @@ def fct_incremental_merge(spark: SparkSession, root: str, cutoff_ms: int = MERGE
     The older fact and the merged one are separate versions; the merge never overwrites
     the version it reads, and repeating it changes nothing.
     """
-    out = out or run_dir(spark, "fact-merge")
+    out = join_path(out, f"merge-{uuid.uuid4().hex[:12]}") if out else run_dir(spark, "fact-merge")
     raw_t, raw_a = src.raw_log(spark, root, "transactions"), src.raw_log(spark, root, "account")
     old = M.fct_transactions(M.stg_transactions(raw_t.where(F.col("ts_ms") < cutoff_ms)),
                              M.stg_account(raw_a.where(F.col("ts_ms") < cutoff_ms)))
@@ -151,8 +153,9 @@ def end_to_end_refresh(spark: SparkSession, root: str, out: str | None = None) -
     stg_t = M.shape_transactions(latest_per_key(logs["transactions"], "transaction_id", order=order))
     stg_a = M.shape_account(latest_per_key(logs["account"], "account_id", order=order))
     fact = M.fct_transactions(stg_t, stg_a)
-    fact.write.mode("overwrite").parquet(join_path(out, "fct_transactions"))
-    return spark.read.parquet(join_path(out, "fct_transactions"))
+    fact_path = join_path(out, "fct_transactions", f"run={uuid.uuid4().hex[:12]}")
+    fact.write.mode("overwrite").parquet(fact_path)
+    return spark.read.parquet(fact_path)
 
 
 def run_pipeline(spark: SparkSession, root: str, run_at: str, target: str, run_id: str = "1",

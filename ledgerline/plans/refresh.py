@@ -1,8 +1,8 @@
 """The daily refresh: stage, extend history, rebuild dimensions, upsert the fact, gate.
 
-Every published table is written under a target folder. History and the fact get a new
-version per run (`run=<run_id>`) and the previous version stays readable; dimensions are
-replaced. The gate counts repeated and null keys of the fact and both dimensions, writes
+Every published table is written under a target folder, in a folder per run
+(`<table>/run=<run_id>`): history and the fact are new versions and the previous ones stay
+readable; dimensions are rebuilt in full each run. Nothing earlier is overwritten. The gate counts repeated and null keys of the fact and both dimensions, writes
 its report, and only then fails the run naming the first failing model.
 """
 
@@ -78,8 +78,11 @@ def run_refresh(spark: SparkSession, raw: dict[str, DataFrame], run_id, run_at:
     scd2_merge(_read(spark, state.account_history), stg_a.select(*M.SCD2_ACCOUNT), "account_id",
                M.ACCOUNT_TRACKED, t).write.mode("overwrite").parquet(ha_path)
     hist_c, hist_a = spark.read.parquet(hc_path), spark.read.parquet(ha_path)
-    M.dim_customers(hist_c).write.mode("overwrite").parquet(join_path(target, "dim_customers"))
-    M.dim_account(hist_a).write.mode("overwrite").parquet(join_path(target, "dim_account"))
+    # Dimensions are rebuilt in full each run, into the run's own folder; the newest run's
+    # folder is the published table.
+    dc_path, da_path = join_path(target, "dim_customers", run), join_path(target, "dim_account", run)
+    M.dim_customers(hist_c).write.mode("overwrite").parquet(dc_path)
+    M.dim_account(hist_a).write.mode("overwrite").parquet(da_path)
     fact_path = join_path(target, "fct_transactions", run)
     # The source is written first, so the duplicate-key check and the merge read it
     # instead of computing the join twice.
@@ -89,8 +92,8 @@ def run_refresh(spark: SparkSession, raw: dict[str, DataFrame], run_id, run_at:
         "overwrite").parquet(fact_path)
     models = {
         "fct_transactions": spark.read.parquet(fact_path),
-        "dim_customers": spark.read.parquet(join_path(target, "dim_customers")),
-        "dim_account": spark.read.parquet(join_path(target, "dim_account")),
+        "dim_customers": materialize(spark.read.parquet(dc_path), "dim_customers"),
+        "dim_account": materialize(spark.read.parquet(da_path), "dim_account"),
     }
     report_path = join_path(target, "gate", run)
     Q.gate_report(models).write.mode("overwrite").parquet(report_path)

@@ -30,10 +30,11 @@ def has_files(spark: SparkSession, path: str) -> bool:
 
 
 def materialize(df, name: str, mode: str = "view", path: str | None = None):
-    """Publish a model as a temporary view, or as a table fully replaced at `path`.
+    """Publish a model as a temporary view, or as a table written to `path`.
 
-    A table is written to a new location and never over the data it is computed from;
-    the view named `name` then reads the written copy.
+    `path` is the run's own folder (for example `<table>/run=<id>`): a table is never
+    written over the data it is computed from or over an earlier run's output. The view
+    named `name` then reads the written copy.
     """
     if mode == "view":
         df.createOrReplaceTempView(name)
