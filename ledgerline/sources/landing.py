@@ -6,9 +6,9 @@ changes of one table with a schema inferred when it was written, so types drift
 objects: ids are integers, doubles (when some are null) or of null type, money is a double
 and created_at is text.
 
-Decoding is the only Python step: a `mapInPandas` helper reads each object's bytes with
-Arrow and emits its values as text, plus one header row per object with the physical kind
-of every column. Spark then does the rest with built-in expressions: column matching by
+Decoding is the only Python step: a `mapInArrow` helper reads each object's bytes with
+Arrow and casts its columns to text, plus one header row per object with the physical kind
+of every column; the work per object is a few column casts, not a loop over rows. Spark then does the rest with built-in expressions: column matching by
 lower-case name, exact conversion to the raw-table types, the per-value fit checks and the
 whole-file verdict (a window over the object's rows).
 """
@@ -48,49 +48,62 @@ def _kind(arrow_type) -> str:
     return str(arrow_type)
 
 
-def _text(v) -> str | None:
-    """A value as text: integers as digits, doubles by their shortest round-trip form."""
-    if v is None:
-        return None
-    if isinstance(v, float):
-        return repr(v)
-    if hasattr(v, "isoformat"):
-        return v.isoformat()
-    return str(v)
+def _decode_object(path: str, content: bytes, schema):
+    """One object as an Arrow record batch: a header row (kinds) and one text row per
+    stored row. Whole columns are cast to text at once; unreadable objects give a header
+    with readable false."""
+    import pyarrow as pa
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq
+
+    def unreadable():
+        cols = {f.name: pa.nulls(1, f.type) for f in schema}
+        cols["path"] = pa.array([path], pa.string())
+        cols["readable"] = pa.array([False])
+        return pa.RecordBatch.from_pydict(cols, schema=schema)
+
+    try:
+        table = pq.read_table(io.BytesIO(content))
+    except Exception:
+        return unreadable()
+    names = {}
+    for i, field in enumerate(table.schema):
+        names.setdefault(field.name.lower(), i)
+    n = table.num_rows
+    cols = {
+        "path": pa.repeat(pa.scalar(path, pa.string()), n + 1),
+        "row_no": pa.concat_arrays([pa.nulls(1, pa.int64()), pa.array(range(n), pa.int64())]),
+        "readable": pa.repeat(pa.scalar(True), n + 1),
+    }
+    for c in VALUE_COLUMNS:
+        if c in names:
+            column = table.column(names[c])
+            try:
+                text = pc.cast(column, pa.string()).combine_chunks()
+            except (pa.ArrowInvalid, pa.ArrowNotImplementedError):
+                return unreadable()
+            cols[c] = pa.concat_arrays([pa.nulls(1, pa.string()), text])
+            cols[f"kind_{c}"] = pa.concat_arrays([pa.array([_kind(column.type)]), pa.nulls(n, pa.string())])
+        else:
+            cols[c] = pa.nulls(n + 1, pa.string())
+            cols[f"kind_{c}"] = pa.nulls(n + 1, pa.string())
+    return pa.RecordBatch.from_pydict(cols, schema=schema)
 
 
 def decode_batches(batches):
-    """mapInPandas helper: one header row and one text row per stored row of each object."""
-    import pandas as pd
-    import pyarrow.parquet as pq
+    """mapInArrow helper: for each object in each batch, its header and text rows.
+
+    Doubles become their shortest round-trip text, integers their digits, so Spark can
+    convert them to decimals and ids exactly.
+    """
+    from pyspark.sql.pandas.types import to_arrow_schema
 
+    schema = to_arrow_schema(DECODED)
     for batch in batches:
-        out = []
-        for path, content in zip(batch["path"], batch["content"]):
-            header = {"path": path, "row_no": None, "readable": False}
-            try:
-                table = pq.read_table(io.BytesIO(content))
-            except Exception:
-                out.append(header)
-                continue
-            names = {}
-            for i, field in enumerate(table.schema):
-                names.setdefault(field.name.lower(), i)
-            header["readable"] = True
-            for n, i in names.items():
-                if n in VALUE_COLUMNS:
-                    header[f"kind_{n}"] = _kind(table.schema.field(i).type)
-            out.append(header)
-            columns = {n: table.column(i).to_pylist() for n, i in names.items() if n in VALUE_COLUMNS}
-            for r in range(table.num_rows):
-                row = {"path": path, "row_no": r, "readable": True}
-                for n, values in columns.items():
-                    row[n] = _text(values[r])
-                out.append(row)
-        frame = {f.name: pd.Series([r.get(f.name) for r in out], dtype=object) for f in DECODED.fields}
-        frame["row_no"] = pd.array([r["row_no"] for r in out], dtype="Int64")
-        frame["readable"] = pd.array([r["readable"] for r in out], dtype="boolean")
-        yield pd.DataFrame(frame)
+        paths = batch.column("path").to_pylist()
+        contents = batch.column("content")
+        for i, path in enumerate(paths):
+            yield _decode_object(path, contents[i].as_py(), schema)
 
 
 def is_parquet(path: str | Column = "path") -> Column:
@@ -107,10 +120,14 @@ def ship_by_value(module_name: str) -> None:
 
 
 def decode_objects(landed: DataFrame) -> DataFrame:
-    """Header and value rows of every `.parquet` object (see `decode_batches`)."""
+    """Header and value rows of every `.parquet` object (see `decode_batches`).
+
+    The Arrow batches handed to the helper are bounded by rows and by bytes
+    (spark.sql.execution.arrow.maxBytesPerBatch), so large objects cannot pile up in one
+    worker."""
     ship_by_value(__name__)
     return (landed.where(is_parquet("path")).select("path", "content")
-            .mapInPandas(decode_batches, DECODED))
+            .mapInArrow(decode_batches, DECODED))
 
 
 # --- typing and fit checks -------------------------------------------------------------
