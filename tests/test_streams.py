@@ -136,3 +136,19 @@ def test_balances_equal_batch(spark, scratch):
     want = L.ledger_balances(ledger.ledger_postings(spark, folder), opening)
     a, b, na, nb = diff([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
     assert (na, nb) == (0, 0), (a, b)
+
+
+def test_compacted_state_equals_uncompacted(spark, scratch):
+    folder = data_dir("sf0.01")
+    feed = os.path.join(scratch, "feed")
+    write_parts(folder, "raw_transactions", feed, 5, range(5))
+    opening = L.openings(src.raw_log(spark, folder, "account"))
+    results = []
+    for every in (None, 2):
+        out = os.path.join(scratch, f"c{every}")
+        txns = SL.file_stream(spark, feed, "raw_transactions", S.RAW_TRANSACTIONS, 1)
+        ST.start_balances(txns, os.path.join(out, "totals"), os.path.join(out, "cp"), compact_every=every).awaitTermination()
+        results.append([tuple(r) for r in ST.balances(spark, os.path.join(out, "totals"), opening).collect()])
+    assert os.path.isdir(os.path.join(scratch, "c2", "totals", "_base"))
+    a, b, na, nb = diff(results[0], results[1])
+    assert (na, nb) == (0, 0), (a, b)
