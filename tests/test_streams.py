@@ -99,6 +99,10 @@ def test_stream_landing_equals_batch_and_survives_restart(spark, scratch):
     assert (na, nb) == (0, 0), (a, b)
     once = streams.cdc_stream_landing(spark, folder, os.path.join(scratch, "once"), max_rows_per_file=50)
     assert once.count() == restarted.count()
+    q_stream = [tuple(r) for r in SL.quarantined(spark, os.path.join(out, "landed")).collect()]
+    q_batch = [tuple(r) for r in msg.quarantine(src.change_messages(spark, folder)).collect()]
+    a, b, na, nb = diff(q_stream, q_batch)
+    assert (na, nb) == (0, 0), (a, b)
     for t in S.TABLES:
         files = [f for d, _, fs in os.walk(os.path.join(out, "landed", t)) for f in fs if f.endswith(".parquet")]
         assert files and all(pq.read_metadata(os.path.join(d, f)).num_rows <= 50
