@@ -17,6 +17,8 @@ from ledgerline.storage import path_exists
 
 
 def _decoded(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Decoded objects, only those under `table`'s folder when given (filtered before the
+    bytes are read, so each branch of a job decodes only its own objects)."""
     landed = src.landed_files(spark, root)
     if table is not None:
         landed = landed.where(landing_table("path") == table)
@@ -69,20 +71,19 @@ def apply_defaults(spark: SparkSession, root: str, now: str = DEFAULTS_NOW) -> D
     """Source column defaults for landed account and transaction rows whose object lacked
     the column: balance 0.00, currency 'USD', status 'COMPLETED', created_at `now`.
     A null stored in a present column stays null."""
-    decoded = _decoded(spark, root)
     t_now = F.lit(now).cast("timestamp")
 
     def filled(column: str, default: Column) -> Column:
         present = F.col(f"kind_{column}").isNotNull()
         return F.when(present, F.col(column)).otherwise(default)
 
-    acct = LD.loaded_values(decoded, "account", with_kinds=True).select(
+    acct = LD.loaded_values(_decoded(spark, root, "account"), "account", with_kinds=True).select(
         F.lit("account").alias("table_name"), "path", F.col("account_id").alias("key_id"), "seq",
         filled("balance", F.lit(0).cast(S.MONEY_BALANCE)).cast(S.MONEY_BALANCE).alias("balance"),
         filled("currency", F.lit("USD")).alias("currency"),
         F.lit(None).cast("string").alias("status"),
         filled("created_at", t_now).alias("created_at"))
-    txn = LD.loaded_values(decoded, "transactions", with_kinds=True).select(
+    txn = LD.loaded_values(_decoded(spark, root, "transactions"), "transactions", with_kinds=True).select(
         F.lit("transactions").alias("table_name"), "path", F.col("transaction_id").alias("key_id"), "seq",
         F.lit(None).cast(S.MONEY_BALANCE).alias("balance"), F.lit(None).cast("string").alias("currency"),
         filled("status", F.lit("COMPLETED")).alias("status"),
@@ -95,9 +96,9 @@ def late_landed_changes(spark: SparkSession, root: str) -> DataFrame:
 
     The newest loaded ts_ms of each table is a scalar subquery evaluated once.
     """
-    decoded = _decoded(spark, root)
     parts = []
     for t in S.TABLES:
+        decoded = _decoded(spark, root, t)
         newest = src.raw_log(spark, root, t).agg(F.max("ts_ms")).scalar()
         rows = LD.loaded_values(decoded, t).select(
             F.lit(t).alias("table_name"), "path", F.col(S.PRIMARY_KEY[t]).cast("bigint").alias("key_id"), "seq", "ts_ms")

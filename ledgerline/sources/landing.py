@@ -143,11 +143,14 @@ def _money(text: Column, dtype: T.DecimalType) -> Column:
     return F.round(text.try_cast(T.DecimalType(38, 9)), 2).try_cast(dtype)
 
 
-def typed_values(decoded: DataFrame, table: str) -> DataFrame:
+def typed_values(decoded: DataFrame, table: str, keep_headers: bool = False) -> DataFrame:
     """Value rows of one table's objects typed like its raw change log, with `_bad` set on a
-    row holding a non-null value that does not fit its raw column."""
+    row holding a non-null value that does not fit its raw column. With `keep_headers` the
+    objects' header rows (row_no null, all values null) stay, with their kind columns."""
     schema = S.RAW_SCHEMA[table]
-    rows = decoded.where(F.col("row_no").isNotNull() & (landing_table("path") == table))
+    rows = decoded.where(landing_table("path") == table)
+    if not keep_headers:
+        rows = rows.where(F.col("row_no").isNotNull())
     cols, bad = [], F.lit(False)
     for f in schema.fields:
         if f.name == "event_time":
@@ -165,9 +168,10 @@ def typed_values(decoded: DataFrame, table: str) -> DataFrame:
         if f.name == "customer_id" and table == "customers":
             v = v.cast("string")
         cols.append(v.cast(f.dataType).alias(f.name))
-    out = rows.select("path", "row_no", *cols, bad.alias("_bad"))
+    kinds = [f"kind_{c}" for c in VALUE_COLUMNS] if keep_headers else []
+    out = rows.select("path", "row_no", *cols, bad.alias("_bad"), *kinds)
     return out.withColumn("event_time", instant("ts_ms")).select(
-        "path", "row_no", *[f.name for f in schema.fields], "_bad")
+        "path", "row_no", *[f.name for f in schema.fields], "_bad", *kinds)
 
 
 def verdicts(decoded: DataFrame) -> DataFrame:
@@ -191,15 +195,16 @@ def loaded_values(decoded: DataFrame, table: str, with_kinds: bool = False) -> D
     """Typed rows of one table from the objects a load accepts (no bad value anywhere).
 
     The file verdict is a window over the object's rows, so the rows are shuffled by path
-    once and never joined back to a per-file table.
+    once and never joined back to a per-file table. With `with_kinds` the object's column
+    kinds (from its header row) are carried to every row by the same window.
     """
-    rows = typed_values(decoded, table)
+    rows = typed_values(decoded, table, keep_headers=with_kinds)
     w = Window.partitionBy("path")
     rows = rows.withColumn("_file_bad", F.max("_bad").over(w))
     if with_kinds:
-        kinds = decoded.where(F.col("row_no").isNull() & F.col("readable")).select(
-            "path", *[f"kind_{c}" for c in VALUE_COLUMNS])
-        rows = rows.join(kinds, "path", "left")
+        for c in VALUE_COLUMNS:
+            rows = rows.withColumn(f"kind_{c}", F.first(f"kind_{c}", ignorenulls=True).over(w))
+        rows = rows.where(F.col("row_no").isNotNull())
     return rows.where(~F.col("_file_bad")).drop("_bad", "_file_bad")
 
 
@@ -230,19 +235,20 @@ DRIFT_COLUMNS = {
 
 
 def schema_drift(decoded: DataFrame) -> DataFrame:
-    """Objects per table, column and physical kind (integer, floating, null or missing)."""
-    h = decoded.where(F.col("row_no").isNull() & F.col("readable")).select(
-        landing_table("path").alias("table_name"), *[f"kind_{c}" for c in VALUE_COLUMNS])
-    parts = []
+    """Objects per table, column and physical kind (integer, floating, null or missing).
+
+    Each readable object's header row is exploded into its table's (column, kind) pairs in
+    one pass, then counted.
+    """
+    table = landing_table("path")
+    pairs = None
     for t, cols in DRIFT_COLUMNS.items():
-        for c in cols:
-            parts.append(h.where(F.col("table_name") == t).select(
-                "table_name", F.lit(c).alias("column_name"),
-                F.coalesce(F.col(f"kind_{c}"), F.lit("missing")).alias("kind")))
-    u = parts[0]
-    for p in parts[1:]:
-        u = u.unionByName(p)
-    return u.groupBy("table_name", "column_name", "kind").agg(F.count(F.lit(1)).alias("files"))
+        arr = F.array(*[F.struct(F.lit(c).alias("column_name"),
+                                 F.coalesce(F.col(f"kind_{c}"), F.lit("missing")).alias("kind")) for c in cols])
+        pairs = F.when(table == t, arr) if pairs is None else pairs.when(table == t, arr)
+    h = decoded.where(F.col("row_no").isNull() & F.col("readable"))
+    return (h.select(table.alias("table_name"), F.explode(pairs).alias("p"))
+            .groupBy("table_name", "p.column_name", "p.kind").agg(F.count(F.lit(1)).alias("files")))
 
 
 def preview(decoded: DataFrame, pattern: str, n: int = 5) -> DataFrame:
