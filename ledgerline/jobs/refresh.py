@@ -88,10 +88,17 @@ MERGE_CUTOFF_MS = 1777593600000
 def incremental_fact_source(raw_t: DataFrame, raw_a: DataFrame, target: DataFrame, cutoff_ms: int) -> DataFrame:
     """Facts to merge into a fact built from changes before `cutoff_ms`: transactions with
     a change at or after it, and every fact of an account whose owner changed, or that
-    first appeared, at or after it. Only those transactions are staged again."""
+    first appeared, at or after it.
+
+    Only accounts with a change at or after the cutoff can have moved, so only their
+    history is ranked, and owners are looked up only for the accounts of the source
+    transactions; the work follows the changed data, not the whole log.
+    """
     changed_txn = raw_t.where(F.col("ts_ms") >= cutoff_ms).select("transaction_id").distinct()
-    acct_now = M.stg_account(raw_a)
-    acct_then = M.stg_account(raw_a.where(F.col("ts_ms") < cutoff_ms)).select(
+    changed_acct = raw_a.where(F.col("ts_ms") >= cutoff_ms).select("account_id").distinct()
+    history = raw_a.join(changed_acct, "account_id", "left_semi")
+    acct_now = M.stg_account(history)
+    acct_then = M.stg_account(history.where(F.col("ts_ms") < cutoff_ms)).select(
         "account_id", F.col("customer_id").alias("_old_owner"), F.lit(True).alias("_known"))
     moved = (acct_now.join(acct_then, "account_id", "left")
              .where(F.col("_known").isNull() | ~F.col("_old_owner").eqNullSafe(F.col("customer_id")))
@@ -99,7 +106,10 @@ def incremental_fact_source(raw_t: DataFrame, raw_a: DataFrame, target: DataFram
     of_moved = target.join(moved, "account_id", "left_semi").select(F.col("transaction_id").cast("bigint"))
     keys = changed_txn.unionByName(of_moved).distinct()
     stg_t = M.stg_transactions(raw_t.join(keys, "transaction_id", "left_semi"))
-    return M.fct_transactions(stg_t, acct_now)
+    referenced = stg_t.where(F.col("account_id").isNotNull()).select(
+        F.col("account_id").cast("bigint").alias("account_id")).distinct()
+    owners = M.stg_account(raw_a.join(referenced, "account_id", "left_semi"))
+    return M.fct_transactions(stg_t, owners)
 
 
 def fct_incremental_merge(spark: SparkSession, root: str, cutoff_ms: int = MERGE_CUTOFF_MS,
