@@ -201,3 +201,24 @@ def test_pipeline_folds_only_new_loads(spark, scratch):
     outcomes, _, state = JR.run_pipeline(spark, folder, "2026-05-29T02:00:00Z", target, "3", state, enforce=False)
     assert outcomes.count() == 0
     assert spark.read.parquet(state.fact).count() == fact_before
+
+
+def test_delete_modes(spark):
+    # Made-up log: key 1 is inserted then deleted; key 2 is inserted, deleted, inserted again.
+    log = spark.createDataFrame([(1, "a", "c", 1, 1), (1, None, "d", 2, 2), (2, "b", "c", 1, 3), (2, None, "d", 2, 4),
+                                 (2, "b2", "c", 3, 5)], "k bigint, v string, op string, ts_ms bigint, seq bigint")
+    ignore = {r["k"]: r["v"] for r in latest_per_key(log, "k").collect()}
+    apply = {r["k"]: r["v"] for r in latest_per_key(log, "k", deletes="apply").collect()}
+    assert ignore == {1: "a", 2: "b2"}
+    assert apply == {2: "b2"}
+
+
+def test_changes_between_runs_collapse(spark):
+    # Made-up customer log: A at 5 s; then B at 12 s and back to A at 15 s, before run 2.
+    rows = customers([(1, "Ada", "Obi", "a@x", "c", 5000, 1), (1, "Ada", "Obi", "b@x", "u", 12000, 2),
+                      (1, "Ada", "Obi", "a@x", "u", 15000, 3)])
+    raw = spark.createDataFrame(rows, S.RAW_CUSTOMERS)
+    runs = spark.createDataFrame([(1, dt.datetime(1970, 1, 1, 0, 0, 10)), (2, dt.datetime(1970, 1, 1, 0, 0, 20))],
+                                 "run_id int, run_at timestamp")
+    history = M.scd2_customers(raw, runs).collect()
+    assert len(history) == 1 and history[0]["email"] == "a@x" and history[0]["valid_to"] is None

@@ -156,3 +156,17 @@ def test_compacted_state_equals_uncompacted(spark, scratch):
     assert os.path.isdir(os.path.join(scratch, "c2", "totals", "_base"))
     a, b, na, nb = diff(results[0], results[1])
     assert (na, nb) == (0, 0), (a, b)
+
+
+def test_batch_files_are_capped(spark, scratch):
+    # Made-up batch of 45 account changes in one task, capped at 20 rows per file.
+    values = [json.dumps({"before": None, "after": {"account_id": i, "customer_id": 1, "account_type": "current",
+                                                    "balance": 1.5, "currency": "USD"},
+                          "source": {"lsn": i}, "op": "c", "ts_ms": 1779800000000 + i}).encode() for i in range(45)]
+    batch = spark.createDataFrame([message("banking.public.account", 0, i, v) for i, v in enumerate(values)],
+                                  S.CHANGE_MESSAGES).coalesce(1)
+    SL.land_batch(batch, 7, scratch, max_rows_per_file=20)
+    folder = os.path.join(scratch, "account", "batch_id=7")
+    sizes = sorted(pq.read_metadata(os.path.join(folder, f)).num_rows for f in os.listdir(folder) if f.endswith(".parquet"))
+    assert sizes == [5, 20, 20]
+    assert not os.path.exists(os.path.join(scratch, "customers")) and not os.path.exists(os.path.join(scratch, "_quarantine"))
