@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import id_text
-from ledgerline.jobs.common import account_history, customer_history, fact, star
+from ledgerline.jobs.common import account_history, customer_history, fact, star, successful_runs
 from ledgerline.operators.asof import asof_latest
 from ledgerline.operators.history import latest_per_key
 from ledgerline.plans import models as M
@@ -108,11 +108,18 @@ def history_lookup(spark: SparkSession, root: str, keys=HISTORY_KEYS) -> DataFra
 
 
 def customers_as_of(spark: SparkSession, root: str, at: str = "2026-05-01T00:00:00Z") -> DataFrame:
-    """The customer version valid at instant `at`, for every customer known then."""
+    """The customer version valid at instant `at`, for every customer known then.
+
+    Only runs up to `at` matter: replaying them leaves open exactly the versions valid at
+    `at` (a later run can only close them after `at`). So the replay reads only changes
+    with ts_ms at or before `at`, a filter that reaches the Parquet scan.
+    """
     t = F.lit(at).cast("timestamp")
-    h = customer_history(spark, root)
-    return (h.where((F.col("valid_from") <= t) & (F.col("valid_to").isNull() | (F.col("valid_to") > t)))
-            .select("customer_id", "first_name", "last_name", "email", "valid_from"))
+    runs = successful_runs(spark, root).where(F.col("run_at") <= t)
+    at_ms = spark.range(1).select(F.unix_millis(t)).first()[0]
+    raw = src.raw_log(spark, root, "customers").where(F.col("ts_ms") <= F.lit(at_ms))
+    h = M.scd2_customers(raw, runs)
+    return h.where(F.col("valid_to").isNull()).select("customer_id", "first_name", "last_name", "email", "valid_from")
 
 
 def account_owner_changes(spark: SparkSession, root: str) -> DataFrame:
