@@ -8,6 +8,7 @@ its report, and only then fails the run naming the first failing model.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,15 @@ class RefreshState:
     applied_loads: tuple[str, ...] = ()
 
 
+def instant_micros(value: str) -> int:
+    """Epoch microseconds of an ISO-8601 instant (UTC when no offset is given)."""
+    t = dt.datetime.fromisoformat(value.replace("Z", "+00:00"))
+    if t.tzinfo is None:
+        t = t.replace(tzinfo=dt.timezone.utc)
+    delta = t - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    return (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
+
+
 def _read(spark: SparkSession, path: str | None) -> DataFrame | None:
     return spark.read.parquet(path) if path else None
 
@@ -59,8 +69,9 @@ def run_refresh(spark: SparkSession, raw: dict[str, DataFrame], run_id, run_at:
         stg_a = M.shape_account(raw["account"])
         stg_t = M.shape_transactions(raw["transactions"])
     else:
-        cutoff = F.unix_micros(t)
-        seen = {k: v.where(F.col("ts_ms") * F.lit(1000) <= cutoff) for k, v in raw.items()}
+        # ts_ms <= run_at, as a plain column bound that reaches the Parquet scan.
+        cutoff_ms = instant_micros(run_at) // 1000
+        seen = {k: v.where(F.col("ts_ms") <= F.lit(cutoff_ms)) for k, v in raw.items()}
         # Each log is ranked once per run: staging is written and read back, then feeds
         # both history and the fact.
         stg_c = materialize(M.stg_customers(seen["customers"]), "stg_customers", "table",
