@@ -144,28 +144,37 @@ def combined_log(parts: dict[str, DataFrame], table: str) -> DataFrame:
     return out
 
 
-def end_to_end_refresh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """The whole job: land the change stream, load new landed objects once, then stage and
-    build the fact over the union of raw, loaded and streamed changes.
+def end_to_end_refresh(spark: SparkSession, root: str, out: str | None = None, run_at: str | None = None) -> DataFrame:
+    """The whole job: land the change stream, load new landed objects once, then stage the
+    union of raw, loaded and streamed changes and publish staging, history, dimensions,
+    the fact and the gate report under `out`; returns the published fact.
 
     A change present in several sources has the same seq and counts once: ranking is by
-    ts_ms, then seq (nulls lowest), then source, so copies collapse to one row.
+    ts_ms, then seq (nulls lowest), then source, so copies collapse to one row. The run
+    time defaults to the newest change seen (from the data, never the clock). Rerunning
+    with the same `out` lands and loads nothing new and publishes the same fact.
     """
     out = out or run_dir(spark, "end-to-end")
     landed_stream = land_change_stream(spark, root, join_path(out, "stream"))
     load_landed(spark, src.landed_files(spark, root), join_path(out, "lake"))
-    logs = {}
+    run_id = uuid.uuid4().hex[:12]
+    staged = {}
     for t in S.TABLES:
-        logs[t] = combined_log({"raw": src.raw_log(spark, root, t),
-                                "landed": committed_rows(spark, join_path(out, "lake"), t),
-                                "stream": SL.landed_rows(spark, landed_stream, t)}, t)
-    order = ("ts_ms", "seq", "_source")
-    stg_t = M.shape_transactions(latest_per_key(logs["transactions"], "transaction_id", order=order))
-    stg_a = M.shape_account(latest_per_key(logs["account"], "account_id", order=order))
-    fact = M.fct_transactions(stg_t, stg_a)
-    fact_path = join_path(out, "fct_transactions", f"run={uuid.uuid4().hex[:12]}")
-    fact.write.mode("overwrite").parquet(fact_path)
-    return spark.read.parquet(fact_path)
+        log = combined_log({"raw": src.raw_log(spark, root, t),
+                            "landed": committed_rows(spark, join_path(out, "lake"), t),
+                            "stream": SL.landed_rows(spark, landed_stream, t)}, t)
+        staged[t] = advance_staging(spark, None, log, S.PRIMARY_KEY[t], join_path(out, "staged", t, f"run={run_id}"),
+                                    order=("ts_ms", "seq", "_source"))
+    if run_at is None:
+        newest = None
+        for t in S.TABLES:
+            v = staged[t].agg(F.max("ts_ms")).first()[0]
+            newest = v if newest is None or (v is not None and v > newest) else newest
+        run_at = F.timestamp_millis(F.lit(newest or 0))
+        run_at = spark.range(1).select(F.date_format(run_at, "yyyy-MM-dd'T'HH:mm:ss.SSSXXX")).first()[0]
+    _, state = run_refresh(spark, {t: df.drop("_source") for t, df in staged.items()}, run_id, run_at,
+                           join_path(out, "marts"), prestaged=True)
+    return spark.read.parquet(state.fact).select(*S.FACT_COLUMNS)
 
 
 def run_pipeline(spark: SparkSession, root: str, run_at: str, target: str, run_id: str = "1",

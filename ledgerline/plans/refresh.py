@@ -116,7 +116,7 @@ def run_refresh(spark: SparkSession, raw: dict[str, DataFrame], run_id, run_at:
 
 
 def advance_staging(spark: SparkSession, previous: DataFrame | None, new_rows: DataFrame, key: str,
-                    path: str) -> DataFrame:
+                    path: str, order=("ts_ms", "seq")) -> DataFrame:
     """Latest non-delete row per key of `previous` plus `new_rows`, written to `path`.
 
     Keeping the row with the greatest (ts_ms, seq) is associative, so folding only the
@@ -124,5 +124,5 @@ def advance_staging(spark: SparkSession, previous: DataFrame | None, new_rows: D
     whole log again: each run costs the new rows plus one row per key, not the whole log.
     """
     rows = new_rows if previous is None else previous.unionByName(new_rows.select(*previous.columns))
-    latest_per_key(rows, key).write.mode("overwrite").parquet(path)
+    latest_per_key(rows, key, order=order).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

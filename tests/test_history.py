@@ -171,6 +171,11 @@ def test_end_to_end_fact(spark, scratch):
     raw_keys = JM.fct_transactions(spark, folder).select("transaction_id")
     assert raw_keys.join(fact, "transaction_id", "left_anti").count() == 0
     assert fact.count() > raw_keys.count()
+    for table in ("history_customers", "history_account", "dim_customers", "dim_account", "gate"):
+        assert os.path.isdir(os.path.join(scratch, "marts", table))
+    again = JR.end_to_end_refresh(spark, folder, out=scratch)
+    a, b, na, nb = diff([tuple(r) for r in again.collect()], [tuple(r) for r in fact.collect()])
+    assert (na, nb) == (0, 0), (a, b)
 
 
 def test_pipeline_folds_only_new_loads(spark, scratch):
