@@ -13,6 +13,7 @@ import sys
 
 
 def jobs() -> dict:
+    """Every job taking (spark, root) with other parameters optional, by name."""
     from ledgerline.jobs import changes, dashboard, landing, ledger, models, quality, refresh, streams
 
     out = {}
@@ -27,6 +28,7 @@ def jobs() -> dict:
 
 
 def main(argv=None) -> int:
+    """Parse the command line and run it; returns the exit status."""
     parser = argparse.ArgumentParser(prog="ledgerline")
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the jobs")

@@ -11,6 +11,7 @@ MS_PER_DAY = 86_400_000
 
 
 def col_(c: str | Column) -> Column:
+    """A column from a name or a column."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -49,10 +50,6 @@ def money_total(c: str | Column) -> Column:
     return F.sum(col_(c)).cast(S.MONEY_TOTAL)
 
 
-def micros_of(ts: str | Column) -> Column:
-    return F.unix_micros(col_(ts))
-
-
 def file_name(path: str | Column) -> Column:
     """The part of a path after the last slash."""
     return F.substring_index(col_(path), "/", -1)

@@ -66,11 +66,13 @@ def type_distribution(fact: DataFrame) -> DataFrame:
 
 
 def volume_by_name_and_type(star: DataFrame) -> DataFrame:
+    """Volume and fact count per display name and account type (nulls form groups)."""
     return (star.groupBy("full_name", "account_type")
             .agg(money_total("amount").alias("volume"), F.count(F.lit(1)).alias("transactions")))
 
 
 def activity_by_name(star: DataFrame) -> DataFrame:
+    """Fact count per display name (a null group for unmatched facts)."""
     return star.groupBy("full_name").agg(F.count(F.lit(1)).alias("transactions"))
 
 

@@ -31,10 +31,12 @@ def per_table(logs: dict[str, DataFrame], fn) -> DataFrame:
 
 
 def distinct_ops(logs: dict[str, DataFrame]) -> DataFrame:
+    """Each table's distinct op values."""
     return per_table(logs, lambda t, df: df.select("op").distinct())
 
 
 def distinct_keys(logs: dict[str, DataFrame]) -> DataFrame:
+    """Distinct primary keys per table; distinct owners for accounts."""
     def one(t, df):
         owners = F.count_distinct("customer_id") if t == "account" else F.lit(None).cast("bigint")
         return df.agg(F.count_distinct(S.PRIMARY_KEY[t]).alias("keys"), owners.alias("owners"))
@@ -48,6 +50,7 @@ def row_count(df: DataFrame, predicate=None) -> DataFrame:
 
 
 def row_counts(logs: dict[str, DataFrame]) -> DataFrame:
+    """All, update and delete rows per table."""
     return per_table(logs, lambda t, df: df.agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("op") == "u").alias("updates"),

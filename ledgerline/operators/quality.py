@@ -84,17 +84,20 @@ def _check(name: str, cond: Column) -> tuple[str, Column]:
 
 
 def customer_rules() -> list[tuple[str, Column]]:
+    """NOT NULL and length rules of the customers table."""
     return [_not_null("first_name"), _not_null("last_name"), _not_null("email"),
             _too_long("first_name", 100), _too_long("last_name", 100), _too_long("email", 100)]
 
 
 def account_rules() -> list[tuple[str, Column]]:
+    """NOT NULL, length and CHECK rules of the account table."""
     return [_not_null("customer_id"), _not_null("account_type"), _not_null("balance"), _not_null("currency"),
             _too_long("account_type", 50), _too_long("currency", 3),
             _check("balance_negative", F.col("balance") < 0)]
 
 
 def transaction_rules() -> list[tuple[str, Column]]:
+    """NOT NULL, length and CHECK rules of the transactions table."""
     return [_not_null("account_id"), _not_null("run_type"), _not_null("amount"), _not_null("status"),
             _too_long("run_type", 50), _too_long("status", 20),
             _check("amount_not_positive", F.col("amount") <= 0)]

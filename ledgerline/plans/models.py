@@ -26,12 +26,14 @@ SCD2_ACCOUNT = ["account_id", "customer_id", "account_type", "balance", "currenc
 
 
 def shape_customers(latest: DataFrame) -> DataFrame:
+    """Staged customer columns from latest raw rows (event_time from ts_ms)."""
     return latest.select(
         F.col("customer_id").cast("string").alias("customer_id"), "first_name", "last_name", "email", "created_at", "op", "ts_ms",
         instant("ts_ms").alias("event_time"), *[c for c in ("run_seq", "run_at") if c in latest.columns])
 
 
 def shape_account(latest: DataFrame) -> DataFrame:
+    """Staged account columns from latest raw rows: ids as text, event_time from ts_ms."""
     return latest.select(
         id_text("account_id").alias("account_id"), id_text("customer_id").alias("customer_id"), "account_type",
         F.col("balance").cast(S.MONEY_BALANCE).alias("balance"), "currency", "created_at", "op", "ts_ms",
@@ -39,6 +41,7 @@ def shape_account(latest: DataFrame) -> DataFrame:
 
 
 def shape_transactions(latest: DataFrame) -> DataFrame:
+    """Staged transaction columns: ids as text, run_type as transaction_type."""
     return latest.select(
         id_text("transaction_id").alias("transaction_id"), id_text("account_id").alias("account_id"),
         F.col("run_type").alias("transaction_type"), F.col("amount").cast(S.MONEY_AMOUNT).alias("amount"),
@@ -89,11 +92,13 @@ def scd2_account(raw_account: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def dim_customers(history: DataFrame, current_only: bool = False) -> DataFrame:
+    """Customer dimension from history: every version, or current ones only."""
     rows = history.where(F.col("valid_to").isNull()) if current_only else history
     return rows.select("customer_id", "first_name", "last_name", "email", instant("ts_ms").alias("event_time"))
 
 
 def dim_account(history: DataFrame, current_only: bool = False) -> DataFrame:
+    """Account dimension from history: every version with its frozen balance, or current ones."""
     rows = history.where(F.col("valid_to").isNull()) if current_only else history
     return rows.select("account_id", "customer_id", "account_type", F.col("balance").cast(S.MONEY_BALANCE),
                        "currency", instant("ts_ms").alias("event_time"))

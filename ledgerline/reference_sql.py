@@ -12,8 +12,10 @@ SQL_DIR = Path(__file__).parent / "jobs" / "sql"
 
 
 def load(name: str) -> str:
+    """The statement for one query."""
     return (SQL_DIR / f"{name}.sql").read_text()
 
 
 def load_all() -> dict[str, str]:
+    """Every statement, by query name."""
     return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}

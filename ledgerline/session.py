@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -61,10 +60,3 @@ def join_path(root: str, *parts: str) -> str:
     """Join path parts with '/', keeping URI schemes such as s3a:// intact."""
     return "/".join([root.rstrip("/"), *[p.strip("/") for p in parts]])
 
-
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def local_exists(path: str) -> bool:
-    return is_local_path(path) and os.path.exists(path.replace("file://", ""))

@@ -107,6 +107,7 @@ def decode_batches(batches):
 
 
 def is_parquet(path: str | Column = "path") -> Column:
+    """True for paths ending in .parquet (lower case)."""
     return F.col(path).endswith(".parquet") if isinstance(path, str) else path.endswith(".parquet")
 
 

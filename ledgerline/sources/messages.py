@@ -23,6 +23,7 @@ SOURCE_SCHEMA = "public"
 
 
 def table_topics(prefix: str = TOPIC_PREFIX, schema: str = SOURCE_SCHEMA) -> list[str]:
+    """The change topics of the three source tables."""
     return [f"{prefix}.{schema}.{t}" for t in S.TABLES]
 
 
@@ -55,6 +56,7 @@ COORDINATES = ["topic", "partition", "offset"]
 
 
 def for_topics(messages: DataFrame, topics: Sequence[str]) -> DataFrame:
+    """Messages of the given topics only."""
     return messages.where(F.col("topic").isin(list(topics)))
 
 
