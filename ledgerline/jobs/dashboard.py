@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import money_total
@@ -10,6 +10,7 @@ from ledgerline.jobs.common import fact, staged, star
 from ledgerline.jobs.models import SLICERS
 from ledgerline.operators import metrics as K
 from ledgerline.plans import models as M
+from ledgerline.session import work_dir
 
 
 def dashboard_kpis(spark: SparkSession, root: str) -> DataFrame:
@@ -112,11 +113,15 @@ def top_customers_by_account_type(spark: SparkSession, root: str, n: int = 10) -
     """The n display names with the largest volume, split by account type: each top name's
     volume and transaction count per account type, with the name's overall rank.
 
-    The ranking aggregates per name first; the split is a semi join of the per-type
-    aggregate to the n ranked names, so no fact row is joined twice.
+    One aggregate per (name, account type) feeds both the ranking (its per-name totals)
+    and the split. It is checkpointed (to the session's checkpoint folder), so the star is
+    built once; only aggregated rows are ranked and joined.
     """
-    s = star(spark, root)
-    top = K.top_names(s, "volume", n).select("rank", "full_name")
-    split = K.volume_by_name_and_type(s.where(F.col("full_name").isNotNull()))
+    work_dir(spark)
+    split = K.volume_by_name_and_type(star(spark, root).where(F.col("full_name").isNotNull())).checkpoint(eager=True)
+    totals = split.groupBy("full_name").agg(F.sum("volume").cast("decimal(38,2)").alias("volume"))
+    w = Window.orderBy(F.col("volume").desc(), F.col("full_name").asc())
+    top = (totals.orderBy(F.col("volume").desc(), F.col("full_name").asc()).limit(n)
+           .select(F.row_number().over(w).cast("int").alias("rank"), "full_name"))
     return (split.join(F.broadcast(top), "full_name", "inner")
             .select("rank", "full_name", "account_type", "volume", "transactions"))
