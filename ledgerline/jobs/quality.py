@@ -9,6 +9,8 @@ from ledgerline.jobs.common import staged
 from ledgerline.operators import profiling as P
 from ledgerline.operators import quality as Q
 from ledgerline.operators.history import latest_per_key
+from ledgerline.plans import models as M
+from ledgerline.session import work_dir
 from ledgerline.sources import tables as src
 
 
@@ -66,13 +68,28 @@ def transfer_violations(spark: SparkSession, root: str) -> DataFrame:
 def cascade_delete(spark: SparkSession, root: str) -> DataFrame:
     """Keys removed when deleted customers cascade to their accounts and transactions.
 
-    A deleted customer is one whose latest change (deletes included) is a delete.
+    A deleted customer is one whose latest change (deletes included) is a delete. Only
+    accounts whose log ever names a deleted customer can be removed, so only their
+    history is ranked; likewise only transactions whose log ever names a removed
+    account. The ranking work follows the affected keys, not the whole logs. The deleted
+    customers and their accounts feed several branches and are small, so each is
+    checkpointed once.
     """
+    work_dir(spark)
     raw_c = src.raw_log(spark, root, "customers")
     latest = latest_per_key(raw_c, "customer_id", deletes="keep")
-    deleted = latest.where(F.col("op") == "d").select(F.col("customer_id").cast("string").alias("customer_id"))
-    s = staged(spark, root)
-    return Q.cascade(deleted, s["account"], s["transactions"])
+    deleted = (latest.where(F.col("op") == "d").select(F.col("customer_id").cast("string").alias("customer_id"))
+               .checkpoint(eager=True))
+    raw_a = src.raw_log(spark, root, "account")
+    touched_a = (raw_a.join(deleted.select(F.col("customer_id").cast("bigint").alias("customer_id")), "customer_id",
+                            "left_semi").select("account_id").distinct())
+    accounts = M.stg_account(raw_a.join(touched_a, "account_id", "left_semi")).checkpoint(eager=True)
+    removed = accounts.join(deleted, "customer_id", "left_semi").select("account_id")
+    raw_t = src.raw_log(spark, root, "transactions")
+    touched_t = (raw_t.join(removed.select(F.col("account_id").cast("bigint").alias("account_id")), "account_id",
+                            "left_semi").select("transaction_id").distinct())
+    transactions = M.stg_transactions(raw_t.join(touched_t, "transaction_id", "left_semi"))
+    return Q.cascade(deleted, accounts, transactions)
 
 
 def namesake_groups(spark: SparkSession, root: str) -> DataFrame:
