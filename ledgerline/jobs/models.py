@@ -138,8 +138,8 @@ def fact_owner_moves(spark: SparkSession, root: str) -> DataFrame:
     """Facts whose current owner differs from the account's owner when the transaction happened.
 
     The owner at event time is an as-of lookup: the latest non-delete account change at or
-    before the transaction's ts_ms (then greatest seq), split by day so that a hot account
-    spreads over many tasks.
+    before the transaction's ts_ms (then greatest seq), split into hourly buckets so that
+    a hot account spreads over many tasks.
     """
     raw_t = src.raw_log(spark, root, "transactions")
     raw_a = src.raw_log(spark, root, "account")

@@ -1,9 +1,9 @@
 """As-of lookup: for each probe row, the latest change of the same key at or before its time.
 
 Spark has no as-of join, and a window over each key would put a hot key (a settlement
-account with a third of all rows) into one task. Here time is cut into buckets (a day by
-default). Within a (key, bucket) group a running `last(ignorenulls)` window carries the
-latest change forward; the value entering each group comes from a small table holding the
+account with a third of all rows) into one task. Here time is cut into buckets (an hour by
+default, so even the hottest key's bucket is a small slice of its rows). Within a
+(key, bucket) group a running `last(ignorenulls)` window carries the latest change forward; the value entering each group comes from a small table holding the
 last change of every (key, bucket), carried across buckets with a window over that table.
 Work per task is bounded by one key's volume within one bucket.
 """
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DAY_MS = 86_400_000
+HOUR_MS = 3_600_000
 
 
 def asof_latest(
@@ -24,7 +24,7 @@ def asof_latest(
     probe_id: str,
     ts: str = "ts_ms",
     seq: str = "seq",
-    bucket_ms: int = DAY_MS,
+    bucket_ms: int = HOUR_MS,
 ) -> DataFrame:
     """Return (probe_id, value) for every probe: the `value` of the change of the same key
     with the greatest (ts, seq) among those with ts at or before the probe's ts; null (and

@@ -62,8 +62,9 @@ def test_asof_split_by_day(spark):
                                    "pid bigint, k bigint, ts_ms bigint")
     changes_ = spark.createDataFrame([(7, 100, 1, 70), (7, 150, 2, None), (7, 86_400_000, 3, 71), (8, 60, 1, 80)],
                                      "k bigint, ts_ms bigint, seq bigint, owner bigint")
-    got = {r["pid"]: r["owner"] for r in asof_latest(probes, changes_, "k", "owner", "pid").collect()}
-    assert got == {1: 70, 2: 71, 3: None, 4: None}
+    for bucket_ms in (86_400_000, 3_600_000, 7):
+        got = {r["pid"]: r["owner"] for r in asof_latest(probes, changes_, "k", "owner", "pid", bucket_ms=bucket_ms).collect()}
+        assert got == {1: 70, 2: 71, 3: None, 4: None}
 
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
