@@ -56,5 +56,8 @@ def file_name(path: str | Column) -> Column:
 
 
 def landing_table(path: str | Column) -> Column:
-    """The folder after the bucket in `scheme://bucket/<table>/<object>`."""
-    return F.element_at(F.split(F.regexp_replace(col_(path), "^[a-zA-Z0-9+.-]+://", ""), "/"), 2)
+    """The folder after the bucket in `scheme://bucket/<table>/<object>`; for a path without
+    a bucket (a local `file:/...` path) the object's parent folder."""
+    p = col_(path)
+    after_bucket = F.element_at(F.split(F.regexp_replace(p, "^[a-zA-Z0-9+.-]+://", ""), "/"), 2)
+    return F.when(p.contains("://"), after_bucket).otherwise(F.element_at(F.split(p, "/"), -2))

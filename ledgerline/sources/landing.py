@@ -268,7 +268,12 @@ def preview(decoded: DataFrame, pattern: str, n: int = 5) -> DataFrame:
 
 def landing_objects(spark, bucket_root: str, table: str | None = None) -> DataFrame:
     """Objects under a landing prefix as `(path, modification_time, length, content)` rows,
-    read recursively with the binaryFile source (the shape the load jobs take)."""
+    read recursively with the binaryFile source (the shape the load jobs take).
+
+    Spark's file listing leaves out names starting with `_` or `.`, so stray notes such as
+    `_upload_*.txt` are not listed here; they would be skipped by a load anyway, but an
+    audit of this listing does not count them.
+    """
     from ledgerline.session import join_path
 
     root = join_path(bucket_root, table) if table else bucket_root

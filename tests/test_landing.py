@@ -263,3 +263,21 @@ def test_defaults_match_brute_force(spark, sf):
     got = [tuple(r) for r in J.apply_defaults(spark, folder).collect()]
     a, b, na, nb = diff(got, want)
     assert (na, nb) == (0, 0), (a, b)
+
+
+def test_reads_a_bucket_folder(spark, scratch):
+    # Made-up local bucket with one object per table folder and a text note.
+    for path, _, _, content in made_up_objects():
+        if "broken" in path:
+            continue
+        rel = path.split("://", 1)[1].split("/", 1)[1]
+        os.makedirs(os.path.join(scratch, os.path.dirname(rel)), exist_ok=True)
+        with open(os.path.join(scratch, rel), "wb") as fh:
+            fh.write(content)
+    objects = LD.landing_objects(spark, scratch)
+    assert objects.columns == ["path", "modification_time", "length", "content"]
+    got = outcomes_of(J.load_landed(spark, objects, os.path.join(scratch, "_target")))
+    assert got["transactions_a.parquet"] == ("loaded", 2) and got["account_a.parquet"] == ("rejected", 0)
+    assert "_upload_note.txt" not in got
+    tables = {r["table_name"] for r in LD.audit(objects).collect()}
+    assert tables == {"customers", "account", "transactions", None}
