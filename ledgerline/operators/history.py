@@ -182,8 +182,7 @@ def scd2_replay(
         prev_differs = prev_differs | ~F.col(c).eqNullSafe(F.lag(c).over(w))
     first = F.lag("run_seq").over(w).isNull()
     versions = staged.withColumn("_opens", first | prev_differs).where("_opens")
-    wv = Window.partitionBy(key).orderBy("run_seq")
     return (versions
             .withColumn("valid_from", F.col("run_at"))
-            .withColumn("valid_to", F.lead("run_at").over(wv))
+            .withColumn("valid_to", F.lead("run_at").over(w))
             .select(*columns, "valid_from", "valid_to"))
