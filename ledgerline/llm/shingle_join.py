@@ -252,8 +252,9 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     blocks = members.groupBy("family").agg(
         F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
     wanted = members.join(blocks, "family").select("family", "id", "set_a", "blocks")
+    # The wanted ids grow with the corpus, so this join is a shuffle at every size.
     sets = (
-        rows.join(wanted, "id").select("family", "id", "set_a", "blocks", "text")
+        rows.join(wanted.hint("merge"), "id").select("family", "id", "set_a", "blocks", "text")
         .mapInArrow(_full_sets(width), "family bigint, id bigint, blocks int, shingles array<bigint>")
         .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
         .select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
