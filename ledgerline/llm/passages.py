@@ -218,7 +218,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
     chained = saved(matches.mapInArrow(_chain_rows, kind), "chains")
     spans = chained.select("id", "low", "high").unionByName(chained.select(F.col("first_id").alias("id"), F.col("first_low").alias("low"), F.col("first_high").alias("high")))
     wanted = spans.distinct().groupBy("id").agg(F.collect_list(F.struct("low", "high")).alias("spans"))
-    words = saved(rows.join(wanted, "id").mapInArrow(_span_words, "id bigint, low int, high int, words array<int>").dropDuplicates(["id", "low", "high"]), "span-words")
+    words = saved(rows.join(wanted.hint("merge"), "id").mapInArrow(_span_words, "id bigint, low int, high int, words array<int>").dropDuplicates(["id", "low", "high"]), "span-words")
     both = chained.join(words.toDF("first_id", "first_low", "first_high", "first_words"), ["first_id", "first_low", "first_high"]).join(words, ["id", "low", "high"])
     kind = "id bigint, start bigint, end bigint, first_id bigint, first_start bigint, first_end bigint, similarity double"
     found = both.mapInArrow(_passage_rows(min_words, similarity), kind)
@@ -245,7 +245,7 @@ def remove_passages(docs: DataFrame, passages: DataFrame, id_col: str = "doc_id"
     """
     key, spans = free_names(docs, "passage_id", "passage_spans")
     cut = passages.groupBy(F.col(id_col).alias(key)).agg(F.collect_set(F.struct("start_word", "end_word")).alias(spans))
-    marked = docs.join(cut, F.col(id_col) == F.col(key), "left").drop(key)
+    marked = docs.join(cut.hint("merge"), F.col(id_col) == F.col(key), "left").drop(key)
     at = docs.columns.index(text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

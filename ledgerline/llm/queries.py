@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import mixing, packing, passages, quality, shingle_join, tokens
+from ledgerline.llm import fingerprints, language, mixing, packing, passages, quality, shingle_join, tokens
 from ledgerline.session import run_dir
 from ledgerline.sources.tables import read_table
 
@@ -64,3 +64,15 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     labels = read_table(spark, root, "labels").where(fold("doc_id", 3) != 1)
     scores = quality.score(docs, quality.fit(docs, labels, "quality"))
     return scores.select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document; a fifth of the documents is held out for testing."""
+    docs = read_table(spark, root, "documents")
+    found = language.detect(docs, language.fit(docs.where(fold("doc_id", 5) != 0)))
+    return found.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "lang_pred", "score")
+
+
+def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprints of every document and of an edited version, compared with each other."""
+    return fingerprints.compare_edits(read_table(spark, root, "documents"))
