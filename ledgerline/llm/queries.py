@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import fingerprints, language, mixing, packing, passages, quality, shingle_join, tokens
+from ledgerline.llm import fingerprints, language, mixing, packing, passages, quality, shingle_join, tokens, vector_graph, warc
 from ledgerline.session import run_dir
 from ledgerline.sources.tables import read_table
 
@@ -76,3 +76,13 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprints of every document and of an edited version, compared with each other."""
     return fingerprints.compare_edits(read_table(spark, root, "documents"))
+
+
+def page_archives(spark: SparkSession, root: str) -> DataFrame:
+    """All pages written as WARC archives with a gzip member per record, and read back."""
+    return warc.archive_pages(read_table(spark, root, "pages"))
+
+
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Links and components of all embeddings with a cosine of at least 0.9."""
+    return vector_graph.near_vectors(read_table(spark, root, "embeddings"))
