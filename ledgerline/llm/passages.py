@@ -4,7 +4,7 @@
    texts that share a passage share its seeds. Seeds of one document only are dropped.
 2. Every other occurrence of a seed is matched with the first: that in the document with
    the smallest id. That gives one match per occurrence, not one per pair.
-3. Matches of a document with the same first document are chained in order, gaps costing
+3. A document's matches with the same first document are chained in order, gaps costing
    in proportion to their length; a Fenwick tree finds each match's best predecessor.
 4. Both sides' words around a chain are aligned: along the chain's diagonals, changing at
    the best place between two, and outwards as long as words mostly agree.
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from ledgerline.llm.common import free_names, saved, windows, word_hashes
 
 SEED_WORDS, SEED_WINDOW = 5, 16
-GAP = 64  # a longer gap between matches ends a chain
+GAP = 32  # a longer gap between matches ends a chain; in texts that agree it is at most SEED_WINDOW
 MARGIN = 64  # words that are aligned beyond a chain's ends, and the grid on which spans are read
 GAP_COST = 0.1
 # A match tells of about as many new words as seeds are apart.
@@ -98,20 +98,49 @@ def chains(at: list[int], other: list[int]) -> list[list[int]]:
     return out
 
 
+def _document_chains(matches: list[dict]) -> list[tuple[int, list[int], list[int]]]:
+    """Chains (first_id, at, first_at) of a document's matches with all first documents.
+
+    The chain with the most matches comes first. Where its matches follow each other as
+    closely as seeds do, the texts agree, and matches there with other documents are left
+    out: they would tell of the same passage again.
+    """
+    by_first: dict[int, list[tuple[int, int]]] = {}
+    for m in matches:
+        by_first.setdefault(m["first_id"], []).append((m["at"], m["first_at"]))
+    found = []
+    for first, places in by_first.items():
+        at, other = map(list, zip(*places))
+        found += [(first, [at[i] for i in chain], [other[i] for i in chain]) for chain in chains(at, other)]
+    found.sort(key=lambda c: (-len(c[1]), c[0]))
+    covered = bytearray(max(m["at"] for m in matches) + 1)
+    out = []
+    for first, at, other in found:
+        new = [i for i, x in enumerate(at) if not covered[x]]
+        if new:
+            # The chain stays whole between the first and the last match that is new.
+            low, high = new[0], new[-1] + 1
+            out.append((first, at[low:high], other[low:high]))
+            for x, y in zip(at, at[1:]):
+                if y - x <= SEED_WINDOW:
+                    covered[x : y + 1] = b"\1" * (y + 1 - x)
+    return out
+
+
 def _chain_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows, a, b = [], [], []
+        rows, firsts, a, b = [], [], [], []
         for i, matches in enumerate(batch.column("matches").to_pylist()):
-            at, other = [m["at"] for m in matches], [m["first_at"] for m in matches]
-            for chain in chains(at, other):
+            for first, at, other in _document_chains(matches):
                 rows.append(i)
-                a.append([at[j] for j in chain])
-                b.append([other[j] for j in chain])
+                firsts.append(first)
+                a.append(at)
+                b.append(other)
         grid = lambda low, high: (pa.array([max(0, x - MARGIN) // MARGIN * MARGIN for x in low], pa.int32()),
                                   pa.array([(x + 2 * MARGIN) // MARGIN * MARGIN for x in high], pa.int32()))
         take = pa.array(rows, pa.int64())
         yield pa.RecordBatch.from_arrays(
-            [batch.column("id").take(take), batch.column("first_id").take(take), pa.array(a, pa.list_(pa.int32())), pa.array(b, pa.list_(pa.int32())),
+            [batch.column("id").take(take), pa.array(firsts, pa.int64()), pa.array(a, pa.list_(pa.int32())), pa.array(b, pa.list_(pa.int32())),
              *grid([x[0] for x in a], [x[-1] for x in a]), *grid([x[0] for x in b], [x[-1] for x in b])],
             ["id", "first_id", "at", "first_at", "low", "high", "first_low", "first_high"])
 
@@ -211,8 +240,8 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
     hits = saved(seeds.join(firsts, "seed"), "repeated-seeds")
     places = hits.where("id = first_id").groupBy("seed").agg(F.min("at").alias("first_at"))
     matches = (
-        hits.where("id <> first_id").join(places, "seed").groupBy("id", "first_id")
-        .agg(F.sort_array(F.collect_set(F.struct("at", "first_at"))).alias("matches"))
+        hits.where("id <> first_id").join(places, "seed").groupBy("id")
+        .agg(F.sort_array(F.collect_list(F.struct("at", "first_at", "first_id"))).alias("matches"))
     )
     kind = "id bigint, first_id bigint, at array<int>, first_at array<int>, low int, high int, first_low int, first_high int"
     chained = saved(matches.mapInArrow(_chain_rows, kind), "chains")
