@@ -39,6 +39,8 @@ def _seeds(min_words: int):
                     h = windows(words, SEED_WORDS)
                     least = np.lib.stride_tricks.sliding_window_view(h, SEED_WINDOW).argmin(axis=1)
                     at = np.unique(least + np.arange(len(least)))
+                    # Where a text repeats one word, every place would be a seed, and the same.
+                    at = at[np.append(True, (h[at[1:]] != h[at[:-1]]) | (at[1:] % SEED_WINDOW == 0))]
                     rows.append(np.full(len(at), i))
                     places.append(at)
                     seeds.append(h[at])
