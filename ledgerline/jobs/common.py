@@ -24,6 +24,11 @@ def staged(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     }
 
 
+def transactions(spark: SparkSession, root: str) -> DataFrame:
+    """The staged transactions: the fact without its owner, which most measures don't need."""
+    return M.stg_transactions(src.raw_log(spark, root, "transactions"))
+
+
 def fact(spark: SparkSession, root: str) -> DataFrame:
     """The transaction fact over the whole raw logs."""
     raw = src.raw_logs(spark, root)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import money_total
-from ledgerline.jobs.common import fact, staged, star
+from ledgerline.jobs.common import staged, star, transactions
 from ledgerline.jobs.models import SLICERS
 from ledgerline.operators import metrics as K
 from ledgerline.plans import models as M
@@ -20,7 +20,7 @@ def dashboard_kpis(spark: SparkSession, root: str) -> DataFrame:
     of a key shares it, so they equal the distinct staged keys, which is what is counted.
     """
     s = staged(spark, root)
-    return K.kpis(M.fct_transactions(s["transactions"], s["account"]), s["customers"], s["account"], unique_keys=True)
+    return K.kpis(s["transactions"], s["customers"], s["account"], unique_keys=True)
 
 
 def sliced_dashboard_kpis(spark: SparkSession, root: str, **slicers) -> DataFrame:
@@ -37,22 +37,22 @@ def sliced_dashboard_kpis(spark: SparkSession, root: str, **slicers) -> DataFram
 
 def money_flow_daily(spark: SparkSession, root: str) -> DataFrame:
     """Volume and count per UTC day and transaction type."""
-    return K.money_flow(fact(spark, root), "day")
+    return K.money_flow(transactions(spark, root), "day")
 
 
 def money_flow_monthly(spark: SparkSession, root: str) -> DataFrame:
     """Volume and count per UTC month and transaction type."""
-    return K.money_flow(fact(spark, root), "month")
+    return K.money_flow(transactions(spark, root), "month")
 
 
 def net_flow_daily(spark: SparkSession, root: str) -> DataFrame:
     """Money in (deposits) against money out (withdrawals and transfers) per UTC day."""
-    return K.net_flow(fact(spark, root), "day")
+    return K.net_flow(transactions(spark, root), "day")
 
 
 def type_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Count and share of each transaction type among all facts."""
-    return K.type_distribution(fact(spark, root))
+    return K.type_distribution(transactions(spark, root))
 
 
 def volume_by_customer_account_type(spark: SparkSession, root: str) -> DataFrame:
@@ -123,5 +123,5 @@ def top_customers_by_account_type(spark: SparkSession, root: str, n: int = 10) -
     w = Window.orderBy(F.col("volume").desc(), F.col("full_name").asc())
     top = (totals.orderBy(F.col("volume").desc(), F.col("full_name").asc()).limit(n)
            .select(F.row_number().over(w).cast("int").alias("rank"), "full_name"))
-    return (split.join(F.broadcast(top), "full_name", "inner")
+    return (split.join(top, "full_name", "inner")
             .select("rank", "full_name", "account_type", "volume", "transactions"))

@@ -51,7 +51,7 @@ def key_lookup(spark: SparkSession, root: str, key: str = "1") -> DataFrame:
     turned back into a bigint filter that reaches the Parquet scan before the ranking.
     """
     raw = src.raw_log(spark, root, "account")
-    if key.isdigit() and str(int(key)) == key:
+    if key.isascii() and key.isdigit() and str(int(key)) == key:
         raw = raw.where(F.col("account_id") == F.lit(int(key)))
     out = M.stg_account(raw).where(F.col("account_id") == F.lit(key))
     return out.select("account_id", "customer_id", "account_type", "balance", "currency", "ts_ms", "event_time")

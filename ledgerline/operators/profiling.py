@@ -43,12 +43,6 @@ def distinct_keys(logs: dict[str, DataFrame]) -> DataFrame:
     return per_table(logs, one)
 
 
-def row_count(df: DataFrame, predicate=None) -> DataFrame:
-    """One row: the number of rows, or of rows meeting `predicate` (a Column or SQL text)."""
-    rows = df if predicate is None else df.where(predicate)
-    return rows.agg(F.count(F.lit(1)).alias("rows"))
-
-
 def row_counts(logs: dict[str, DataFrame]) -> DataFrame:
     """All, update and delete rows per table."""
     return per_table(logs, lambda t, df: df.agg(

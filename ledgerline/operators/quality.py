@@ -124,7 +124,9 @@ def transfer_violations(transactions: DataFrame, accounts: DataFrame) -> DataFra
     """The first broken transfer rule per transaction (ids as text)."""
     known = accounts.select(F.col("account_id").alias("related_account_id"), F.lit(True).alias("_known"))
     t, rel = F.col("transaction_type"), F.col("related_account_id")
-    j = transactions.join(known, "related_account_id", "left")
+    # Most transactions name no other account: they need no lookup, and would meet in one task.
+    named = transactions.where(rel.isNotNull()).join(known, "related_account_id", "left")
+    j = named.unionByName(transactions.where(rel.isNull()).withColumn("_known", F.lit(None).cast("boolean")))
     is_transfer = F.coalesce(t == "transfer", F.lit(False))
     violation = (F.when(is_transfer & rel.isNull(), "missing_target")
                  .when(is_transfer & (rel == F.col("account_id")), "self_transfer")

@@ -140,4 +140,4 @@ def slice_facts(star: DataFrame, start=None, end=None, account_types=None, trans
         cond = cond & F.col("account_type").isin(list(account_types))
     if transaction_types is not None:
         cond = cond & F.col("transaction_type").isin(list(transaction_types))
-    return star.where(F.coalesce(cond, F.lit(False)))
+    return star.where(cond)

@@ -216,15 +216,18 @@ def outcomes(landed: DataFrame, decoded: DataFrame) -> DataFrame:
     objs = landed.select("path")
     j = objs.join(v, "path", "left").join(counts, "path", "left")
     outcome = (F.when(~is_parquet("path"), "skipped").when(F.col("rejected"), "rejected").otherwise("loaded"))
-    rows = F.when(outcome == "loaded", F.coalesce(F.col("_n"), F.lit(0))).otherwise(F.lit(0)).cast("bigint")
+    rows = F.when((outcome == "loaded") & landing_table("path").isin(list(S.TABLES)), F.coalesce(F.col("_n"), F.lit(0))).otherwise(F.lit(0)).cast("bigint")
     return j.select("path", landing_table("path").alias("table_name"), outcome.alias("outcome"), rows.alias("rows"))
 
 
 def audit(landed: DataFrame) -> DataFrame:
     """Objects per table and overall (table_name null): all, Parquet, and skipped ones."""
     p = landed.select(landing_table("path").alias("table_name"), is_parquet("path").alias("_pq"))
-    return (p.rollup("table_name").agg(F.count(F.lit(1)).alias("files"), F.count_if("_pq").alias("parquet_files"),
-                                        F.count_if(~F.col("_pq")).alias("skipped_files")))
+    counts = [F.count(F.lit(1)).alias("files"), F.count_if("_pq").alias("parquet_files"),
+              F.count_if(~F.col("_pq")).alias("skipped_files")]
+    # The total is an aggregate of its own, as an empty bucket has one too.
+    total = p.agg(*counts).select(F.lit(None).cast("string").alias("table_name"), "files", "parquet_files", "skipped_files")
+    return p.where(F.col("table_name").isNotNull()).groupBy("table_name").agg(*counts).unionByName(total)
 
 
 # Id and money columns whose physical type drifts between objects.
@@ -279,17 +282,3 @@ def landing_objects(spark, bucket_root: str, table: str | None = None) -> DataFr
     root = join_path(bucket_root, table) if table else bucket_root
     return (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
             .select("path", F.col("modificationTime").alias("modification_time"), "length", "content"))
-
-
-def land_parquet(records: DataFrame, root: str, table: str, max_rows_per_file: int | None = None) -> bool:
-    """Append change records of one table to `<root>/<table>` as Parquet; an empty input
-    writes nothing (Spark would still write one empty file). Returns whether it wrote."""
-    from ledgerline.session import join_path
-
-    if records.isEmpty():
-        return False
-    w = records.write.mode("append")
-    if max_rows_per_file:
-        w = w.option("maxRecordsPerFile", max_rows_per_file)
-    w.parquet(join_path(root, table))
-    return True

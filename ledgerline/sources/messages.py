@@ -74,8 +74,8 @@ def classify(messages: DataFrame) -> DataFrame:
     """Add `text` (the value as UTF-8), `env` (the parsed envelope) and `reason`:
     null for a decodable message, 'not_utf8' or 'bad_json' otherwise. Null values are dropped.
 
-    A decodable message is a JSON object holding, bare or under payload, an op text and a
-    ts_ms integer.
+    A decodable message is one JSON object, and nothing after it, holding, bare or under
+    payload, an op text and a ts_ms integer.
     """
     m = messages.where(F.col("value").isNotNull())
     utf8 = F.is_valid_utf8("value")
@@ -83,7 +83,12 @@ def classify(messages: DataFrame) -> DataFrame:
     m = m.withColumn("_text", text).withColumn("_parsed", F.from_json("_text", MESSAGE))
     env = F.struct(*[_field(F.col("_parsed"), f.name).alias(f.name) for f in ENVELOPE_FIELDS])
     m = m.withColumn("env", env)
-    ok = F.col("env.op").isNotNull() & F.col("env.ts_ms").isNotNull()
+    # Read as the only element of a list, text after the object is not valid JSON.
+    strict = F.try_parse_json(F.concat(F.lit("["), F.col("_text"), F.lit("]")))
+    at = lambda path: F.try_variant_get(strict, path, "variant")
+    op = F.coalesce(at("$[0].payload.op"), at("$[0].op"))
+    ok = (F.col("env.op").isNotNull() & F.col("env.ts_ms").isNotNull() & at("$[1]").isNull()
+          & F.coalesce(F.schema_of_variant(op) == "STRING", F.lit(False)))
     reason = F.when(~utf8, "not_utf8").when(~ok, "bad_json")
     return m.withColumn("reason", reason).drop("_parsed")
 
