@@ -84,8 +84,8 @@ def prune(similar: np.ndarray) -> list[np.ndarray]:
 def search(vectors: np.ndarray, edges: np.ndarray, at_least: float) -> np.ndarray:
     """Cosines of all nodes with the nodes that a search for each has met; -inf elsewhere.
 
-    `edges` has a row of neighbours for each node, filled up with the node itself. All
-    searches advance together: each round they open their best places and all within range.
+    `edges` is a matrix with 1 where two nodes are neighbours. All searches advance together:
+    each round they open their best places and all within range.
     """
     n = len(vectors)
     medoid = int((vectors @ vectors.sum(axis=0)).argmax())
@@ -102,14 +102,12 @@ def search(vectors: np.ndarray, edges: np.ndarray, at_least: float) -> np.ndarra
             best = np.argpartition(-open_[lost], k - 1, axis=1)[:, :k]
             wide[np.repeat(lost, k), best.ravel()] = True
         wide &= open_ > -np.inf
-        who, where = np.nonzero(wide)
-        if not len(who):
+        rows = np.flatnonzero(wide.any(axis=1))
+        if not len(rows):
             break
-        opened[who, where] = True
-        key = np.unique((who[:, None] * n + edges[where]).ravel())
-        who, where = key // n, key % n
-        new = met[who, where] == -np.inf
-        who, where = who[new], where[new]
+        opened |= wide
+        who, where = np.nonzero((wide[rows].astype(np.float32) @ edges > 0) & (met[rows] == -np.inf))
+        who = rows[who]
         for at in range(0, len(who), 100_000):
             a, b = who[at : at + 100_000], where[at : at + 100_000]
             met[a, b] = np.einsum("ij,ij->i", vectors[a], vectors[b])
@@ -131,23 +129,21 @@ def _found(at_least: float):
         flat, counts = lists.flatten().to_numpy(), np.diff(lists.offsets.to_numpy())
         owner, place = np.repeat(np.arange(n), counts), np.minimum(np.searchsorted(ids, flat), n - 1)
         here = ids[place] == flat
-        # Searches follow edges in both directions.
-        pairs = np.unique(np.concatenate([owner[here] * n + place[here], place[here] * n + owner[here]]))
-        owner, place = pairs // n, pairs % n
-        degree = np.bincount(owner, minlength=n)
-        edges = np.repeat(np.arange(n)[:, None], max(1, degree.max()), axis=1)
-        edges[owner, np.arange(len(owner)) - np.repeat(np.cumsum(degree) - degree, degree)] = place
+        edges = np.zeros((n, n), np.float32)
+        edges[owner[here], place[here]] = edges[place[here], owner[here]] = 1  # followed in both directions
         linked = search(v, edges, at_least) >= at_least
         np.fill_diagonal(linked, False)
         linked |= linked.T
         # A pair counts in the first shard that both are in, where the task is that of its blocks.
         shards = np.array(table["shards"].to_pylist())
         shard, lower, upper = (table[c][0].as_py() for c in ("shard", "lower", "upper"))
-        a, b = np.nonzero(linked)
-        common = np.where((shards[a][:, :, None] == shards[b][:, None, :]).any(axis=2), shards[a], 1 << 30).min(axis=1)
-        mine = (common == shard) & (np.minimum(block[a], block[b]) == lower) & (np.maximum(block[a], block[b]) == upper)
-        a, b = a[mine], b[mine]
-        links = np.bincount(a, weights=size[b], minlength=n).astype(np.int64)
+        common = np.full((n, n), 1 << 30, np.int32)
+        for i in range(shards.shape[1]):
+            first = shards[:, i, None]
+            common = np.where((first[:, :, None] == shards[None]).any(axis=2) & (first < common), first, common)
+        mine = linked & (common == shard) & (np.minimum(block[:, None], block) == lower) & (np.maximum(block[:, None], block) == upper)
+        links = (mine @ size.astype(np.float64)).astype(np.int64)
+        a, b = np.nonzero(mine)
         root = np.arange(n)
         while len(a):  # components of the task's links, so that one link a node is enough
             least = root.copy()
