@@ -1,5 +1,6 @@
 """Language detection on held-out documents, and odd input."""
 
+import pyarrow as pa
 from conftest import data_dir
 from pyspark.sql import functions as F
 
@@ -18,9 +19,8 @@ def test_backs_off_from_words_to_shorter_grams(docs):
     rows = [(i, "the house and the garden" if i % 2 else "das haus und der garten") for i in range(20)]
     table = docs(rows).withColumn("lang", F.when(F.col("doc_id") % 2 == 1, "en").otherwise("de"))
     model = language.fit(table)
-    detector = language.Detector(model)
-    assert detector("the house")[0] == "en" and detector("Haus!")[0] == "de"
-    assert detector("housed")[0] == "en" and detector("gartens")[0] == "de"  # unknown words
+    # The last two hold unknown words only.
+    assert language.predict(model, pa.array(["the house", "Haus!", "housed", "gartens"]))[0] == ["en", "de", "en", "de"]
     odd = docs([(1, None), (2, ""), (3, "12 !! _"), (4, "Ж"), (None, "the the"), (5, "das " * 5000)])
     got = {g.doc_id: (g.lang_pred, g.score) for g in language.detect(odd, model).collect()}
     assert got[1] == got[2] == got[3] == ("und", 0.0)
