@@ -63,8 +63,7 @@ def dormant_accounts(spark: SparkSession, root: str, days: int = DORMANT_DAYS) -
     """
     raw_t = src.raw_log(spark, root, "transactions")
     current = M.current_transactions(raw_t)
-    legs = L.postings(current).join(current.select("transaction_id", "ts_ms"), "transaction_id")
-    last = legs.groupBy("account_id").agg(F.max("ts_ms").alias("_last_ms"))
+    last = L.postings(current, keep=("ts_ms",)).groupBy("account_id").agg(F.max("ts_ms").alias("_last_ms"))
     newest = raw_t.agg(F.max("ts_ms")).scalar()
     accounts = M.stg_account(src.raw_log(spark, root, "account")).withColumn(
         "_id", F.col("account_id").cast("bigint"))

@@ -139,15 +139,23 @@ def fact_owner_moves(spark: SparkSession, root: str) -> DataFrame:
 
     The owner at event time is an as-of lookup: the latest non-delete account change at or
     before the transaction's ts_ms (then greatest seq), split into hourly buckets so that
-    a hot account spreads over many tasks.
+    a hot account spreads over many tasks. Accounts that never changed
+    owner stay out of it.
     """
     raw_t = src.raw_log(spark, root, "transactions")
     raw_a = src.raw_log(spark, root, "account")
     s_txn = latest_per_key(raw_t, "transaction_id")
     f = M.fct_transactions(M.shape_transactions(s_txn), M.stg_account(raw_a))
-    probes = s_txn.where(F.col("account_id").isNotNull()).select("transaction_id", "account_id", "ts_ms")
     changes = raw_a.where(F.col("op").isNull() | (F.col("op") != "d")).select(
         "account_id", "ts_ms", "seq", F.col("customer_id").alias("owner"))
+    owners = changes.where(F.col("account_id").isNotNull()).groupBy("account_id").agg(
+        F.min("ts_ms").alias("first_ms"), F.min("owner").alias("least"), F.max("owner").alias("greatest"),
+        (F.count("owner") < F.count(F.lit(1))).alias("has_null"))
+    owners = owners.withColumn("moved", F.coalesce((F.col("least") != F.col("greatest")) | F.col("has_null"), F.lit(True)))
+    # An account with one owner differs only before its first change, when it had none.
+    probes = s_txn.select("transaction_id", "account_id", "ts_ms").join(
+        owners.select("account_id", "first_ms", "moved"), "account_id").where("moved or ts_ms < first_ms")
+    changes = changes.join(owners.where("moved").select("account_id"), "account_id", "left_semi")
     at_event = asof_latest(probes, changes, "account_id", "owner", "transaction_id").select(
         id_text("transaction_id").alias("transaction_id"), id_text("owner").alias("owner_at_event"))
     return (f.where(F.col("account_id").isNotNull()).join(at_event, "transaction_id", "inner")

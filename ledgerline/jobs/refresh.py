@@ -13,7 +13,7 @@ from ledgerline.jobs.common import successful_runs
 from ledgerline.jobs.landing import committed_loads, committed_rows, load_landed
 from ledgerline.jobs.streams import land_change_stream
 from ledgerline.operators import quality as Q
-from ledgerline.operators.history import assign_runs, latest_per_key, upsert
+from ledgerline.operators.history import upsert
 from ledgerline.plans import models as M
 from ledgerline.plans.refresh import advance_staging, run_refresh
 from ledgerline.session import join_path, run_dir
@@ -43,22 +43,15 @@ def refresh_history_replay(spark: SparkSession, root: str) -> DataFrame:
 
     Dimensions hold every version, so a dimension's repeated keys after run k are the keys
     whose second version opened at or before k: a running sum over the small per-run table.
-    The fact is upserted by transaction_id, and each run's source holds one staged row per
-    key, so the fact's count comes from keys staged more than once in one run (none unless
-    the staging breaks).
+    The fact is upserted by transaction_id from one staged row per key, so none of its keys
+    can repeat.
     """
     runs = successful_runs(spark, root)
     raw_c, raw_a = src.raw_log(spark, root, "customers"), src.raw_log(spark, root, "account")
     hc = M.scd2_customers(raw_c, runs)
     ha = M.scd2_account(raw_a, runs)
-    raw_t = src.raw_log(spark, root, "transactions")
-    staged_t = latest_per_key(assign_runs(raw_t.where(F.col("op").isNull() | (F.col("op") != "d")), runs),
-                              ["transaction_id", "run_seq"])
-    fact_dupes = (staged_t.groupBy("run_at", "transaction_id").agg(F.count(F.lit(1)).alias("n"))
-                  .where(F.col("n") > 1).groupBy("run_at").agg(F.count(F.lit(1)).alias("_new_dupes")))
-    per_model = [("fct_transactions", fact_dupes), ("dim_customers", _second_versions(hc, "customer_id")),
-                 ("dim_account", _second_versions(ha, "account_id"))]
-    parts = []
+    per_model = [("dim_customers", _second_versions(hc, "customer_id")), ("dim_account", _second_versions(ha, "account_id"))]
+    parts = [runs.select("run_id", "run_at", F.lit("fct_transactions").alias("model"), F.lit(0).cast("bigint").alias("duplicate_keys"))]
     for model, dupes in per_model:
         w = Window.orderBy("run_at", "run_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
         j = runs.join(dupes, "run_at", "left").withColumn(

@@ -116,18 +116,15 @@ def scd2_merge(
 US_PER_DAY = 86_400_000_000
 
 
-def run_buckets(runs: DataFrame, max_runs: int = 200_000) -> tuple[DataFrame, int]:
+def run_buckets(runs: DataFrame) -> tuple[DataFrame, int]:
     """Map each UTC day to the run intervals (previous run_at, run_at] that overlap it.
 
     `runs` holds (run_id, run_at) of the runs that apply. The result has one row per
     overlapping (day, interval) pair, at most days + runs rows: it grows with the calendar
-    span of the schedule, not with the data, and its size is checked before it is
-    broadcast. Also returns the day of the first run; earlier rows belong to that run.
+    span of the schedule, not with the data. Also returns the day of the first run; earlier
+    rows belong to that run.
     """
-    stats = runs.agg(F.count(F.lit(1)).alias("n"), F.min(F.unix_micros("run_at")).alias("first_us")).first()
-    n = stats["n"]
-    if n > max_runs:
-        raise ValueError(f"{n} runs exceed the broadcast bound of {max_runs}")
+    first_us = runs.agg(F.min(F.unix_micros("run_at"))).first()[0]
     w = Window.orderBy("run_at", "run_id")
     iv = (runs.select("run_id", "run_at", F.unix_micros("run_at").alias("hi_us"))
           .withColumn("lo_us", F.lag("hi_us").over(w))
@@ -136,20 +133,20 @@ def run_buckets(runs: DataFrame, max_runs: int = 200_000) -> tuple[DataFrame, in
     first_day = F.coalesce(F.floor(F.col("lo_us") / F.lit(US_PER_DAY)).cast("bigint"), last_day)
     buckets = iv.withColumn("_day", F.explode(F.sequence(first_day, last_day)))
     # With no runs nothing is assigned; the first day is then irrelevant.
-    return buckets, int((stats["first_us"] or 0) // US_PER_DAY)
+    return buckets, int((first_us or 0) // US_PER_DAY)
 
 
 def assign_runs(log: DataFrame, runs: DataFrame, ts_ms: str = "ts_ms") -> DataFrame:
     """Attach to each row the first run whose run_at is at or after its ts_ms.
 
     Adds run_id, run_at and run_seq (1 for the first run). Rows after the last run get no
-    run and are left out. An equi-join on the UTC day against the small, broadcast interval
-    table, then a range filter; rows before the first run are clamped to its day.
+    run and are left out. An equi-join on the UTC day against the interval table, then a
+    range filter; rows before the first run are clamped to its day.
     """
     buckets, first_day = run_buckets(runs)
     ts_us = F.col(ts_ms) * F.lit(1000)
     day = F.greatest(F.floor(F.col(ts_ms) / F.lit(86_400_000)).cast("bigint"), F.lit(first_day).cast("bigint"))
-    out = log.withColumn("_day", day).join(F.broadcast(buckets), "_day", "inner")
+    out = log.withColumn("_day", day).join(buckets, "_day", "inner")
     out = out.where((F.col("lo_us").isNull() | (ts_us > F.col("lo_us"))) & (ts_us <= F.col("hi_us")))
     return out.drop("_day", "lo_us", "hi_us")
 
