@@ -8,6 +8,10 @@
    in proportion to their length; a Fenwick tree finds each match's best predecessor.
 4. Both sides' words around a chain are aligned: along the chain's diagonals, changing at
    the best place between two, and outwards as long as words mostly agree.
+5. A passage can be made of parts that each stand alone in other, earlier documents, which
+   then are the first of all its seeds. So where seeds repeat closely and no passage was
+   found, whole runs of the least length are matched, each with its own first document.
+   This finds every verbatim passage.
 """
 
 from __future__ import annotations
@@ -17,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.common import free_names, saved, windows, word_hashes
@@ -30,6 +34,27 @@ GAP_COST = 0.1
 MATCH_GAIN = SEED_WINDOW / 2
 
 
+def _thinned(at: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    """The places `at` without most of equal seeds in a row, so that gaps stay within SEED_WINDOW.
+
+    Where a text repeats one word, every place would be a seed, and the same.
+    """
+    same = seeds[1:] == seeds[:-1]
+    inner = np.flatnonzero(same[1:] & same[:-1]) + 1
+    if not len(inner):
+        return at
+    keep, places, last, before = np.ones(len(at), bool), at.tolist(), 0, -1
+    for i in inner.tolist():
+        if i != before + 1:
+            last = places[i - 1]
+        if places[i + 1] - last <= SEED_WINDOW:
+            keep[i] = False
+        else:
+            last = places[i]
+        before = i
+    return at[keep]
+
+
 def _seeds(min_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -39,8 +64,7 @@ def _seeds(min_words: int):
                     h = windows(words, SEED_WORDS)
                     least = np.lib.stride_tricks.sliding_window_view(h, SEED_WINDOW).argmin(axis=1)
                     at = np.unique(least + np.arange(len(least)))
-                    # Where a text repeats one word, every place would be a seed, and the same.
-                    at = at[np.append(True, (h[at[1:]] != h[at[:-1]]) | (at[1:] % SEED_WINDOW == 0))]
+                    at = _thinned(at, h[at])
                     rows.append(np.full(len(at), i))
                     places.append(at)
                     seeds.append(h[at])
@@ -226,6 +250,87 @@ def _passage_rows(min_words: int, similarity: float):
     return run
 
 
+def _run_starts(at: np.ndarray, min_words: int) -> list[tuple[int, int]]:
+    """Where runs of `min_words` words can start, as (first, end), whose seeds are all among those at `at`.
+
+    Such a run has a seed in every SEED_WINDOW places.
+    """
+    cuts = np.flatnonzero(np.diff(at) > SEED_WINDOW) + 1
+    low = np.maximum(0, at[np.append(0, cuts)] - SEED_WINDOW + 1)
+    high = at[np.append(cuts, len(at)) - 1] + SEED_WINDOW + SEED_WORDS - min_words
+    return [(x, y) for x, y in zip(low.tolist(), high.tolist()) if x < y]
+
+
+def _open_seeds(min_words: int):
+    """Seeds of the runs that may stand in an earlier document and are in no passage found."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out = [np.empty(0, np.int64)]
+            for hits, spans in zip(batch.column("hits"), batch.column("spans").to_pylist()):
+                at, seeds = (hits.values.field(k).to_numpy() for k in ("at", "seed"))
+                is_open = np.zeros(int(at[-1]) + SEED_WINDOW, bool)
+                for low, high in _run_starts(at, min_words):
+                    is_open[low:high] = True
+                for s in spans or []:
+                    is_open[s["start"] : s["end"] - min_words + 1] = False
+                count = np.append(0, np.cumsum(is_open))
+                out.append(seeds[count[at + 1] > count[np.maximum(0, at + SEED_WORDS - min_words)]])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(out))], ["seed"])
+
+    return run
+
+
+def _run_hashes(min_words: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, places, hashes = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
+            places_of = batch.column("places")
+            for i, words in word_hashes(batch.column("text")):
+                for low, high in _run_starts(places_of[i].values.to_numpy(), min_words):
+                    part = words[low : high + min_words - 1]
+                    if len(part) >= min_words:
+                        hashes.append(windows(part, min_words))
+                        places.append(low + np.arange(len(hashes[-1])))
+                        rows.append(np.full(len(hashes[-1]), i))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id").take(pa.array(np.concatenate(rows))), pa.array(np.concatenate(places).astype(np.int32)), pa.array(np.concatenate(hashes).view(np.int64))],
+                ["id", "at", "seed"])
+
+    return run
+
+
+def _repeated(seeds: DataFrame, label: str) -> DataFrame:
+    """The seeds that several documents have, with the smallest id of these."""
+    firsts = seeds.groupBy("seed").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where("first_id < last_id").drop("last_id")
+    return saved(seeds.join(firsts, "seed"), label)
+
+
+def _with_first_place(hits: DataFrame) -> DataFrame:
+    """Each later occurrence of a seed with the place of the first."""
+    places = hits.where("id = first_id").groupBy("seed").agg(F.min("at").alias("first_at"))
+    return hits.where("id <> first_id").join(places, "seed")
+
+
+def _verbatim(rows: DataFrame, hits: DataFrame, found: DataFrame, min_words: int) -> DataFrame:
+    """Passages that agree word for word with an earlier document's and are in none of `found`."""
+    spans = found.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    later = hits.where("id <> first_id").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("at", "seed"))).alias("hits"))
+    seeds = later.join(spans, "id", "left").mapInArrow(_open_seeds(min_words), "seed bigint").distinct()
+    places = hits.join(seeds, "seed").groupBy("id").agg(F.sort_array(F.collect_list("at")).alias("places"))
+    runs = saved(rows.join(places.hint("merge"), "id").mapInArrow(_run_hashes(min_words), "id bigint, at int, seed bigint").distinct(), "runs")
+    # Runs that follow each other in both documents are one passage.
+    in_both = Window.partitionBy("id", "first_id", F.col("first_at") - F.col("at")).orderBy("at")
+    passages = (
+        _with_first_place(_repeated(runs, "repeated-runs")).withColumn("passage", F.col("at") - F.row_number().over(in_both))
+        .groupBy("id", "first_id", (F.col("first_at") - F.col("at")).alias("shift"), "passage").agg(F.min("at").alias("low"), F.max("at").alias("high"))
+        .select("id", F.col("low").cast("bigint").alias("start"), (F.col("high") + min_words).cast("bigint").alias("end"), "first_id",
+                (F.col("low") + F.col("shift")).cast("bigint").alias("first_start"), (F.col("high") + F.col("shift") + min_words).cast("bigint").alias("first_end"), F.lit(1.0).alias("similarity"))
+    )
+    known = found.select(F.col("id").alias("known"), F.col("start").alias("from"), F.col("end").alias("to"))
+    return passages.join(known, (F.col("id") == F.col("known")) & (F.col("from") <= F.col("start")) & (F.col("to") >= F.col("end")), "left_anti")
+
+
 def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Passages of at least `min_words` words that an earlier document (a smaller id) has too.
 
@@ -233,18 +338,14 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
     (id_col, start_word, end_word, first_id, first_start, first_end, similarity): where the
     passage stands, end exclusive, where its first occurrence stands, and the share of words
     that agree, at least `similarity`. Passages of a document can overlap when their first
-    occurrences are in several documents. Null, blank and short texts have none; rows with a
+    occurrences are in several documents. Every passage that agrees word for word is found, if
+    `min_words` is above 20; edited ones need seeds in common. Null, blank and short texts have none; rows with a
     null id take no part, and rows that repeat an id are one document.
     """
     rows = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
     seeds = saved(rows.mapInArrow(_seeds(min_words), "id bigint, at int, seed bigint"), "seeds")
-    firsts = seeds.groupBy("seed").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where("first_id < last_id").drop("last_id")
-    hits = saved(seeds.join(firsts, "seed"), "repeated-seeds")
-    places = hits.where("id = first_id").groupBy("seed").agg(F.min("at").alias("first_at"))
-    matches = (
-        hits.where("id <> first_id").join(places, "seed").groupBy("id")
-        .agg(F.sort_array(F.collect_list(F.struct("at", "first_at", "first_id"))).alias("matches"))
-    )
+    hits = _repeated(seeds, "repeated-seeds")
+    matches = _with_first_place(hits).groupBy("id").agg(F.sort_array(F.collect_list(F.struct("at", "first_at", "first_id"))).alias("matches"))
     kind = "id bigint, first_id bigint, at array<int>, first_at array<int>, low int, high int, first_low int, first_high int"
     chained = saved(matches.mapInArrow(_chain_rows, kind), "chains")
     spans = chained.select("id", "low", "high").unionByName(chained.select(F.col("first_id").alias("id"), F.col("first_low").alias("low"), F.col("first_high").alias("high")))
@@ -252,8 +353,8 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
     words = saved(rows.join(wanted.hint("merge"), "id").mapInArrow(_span_words, "id bigint, low int, high int, words array<int>").dropDuplicates(["id", "low", "high"]), "span-words")
     both = chained.join(words.toDF("first_id", "first_low", "first_high", "first_words"), ["first_id", "first_low", "first_high"]).join(words, ["id", "low", "high"])
     kind = "id bigint, start bigint, end bigint, first_id bigint, first_start bigint, first_end bigint, similarity double"
-    found = both.mapInArrow(_passage_rows(min_words, similarity), kind)
-    return found.distinct().toDF(id_col, "start_word", "end_word", "first_id", "first_start", "first_end", "similarity")
+    found = saved(both.mapInArrow(_passage_rows(min_words, similarity), kind).distinct(), "passages")
+    return found.unionByName(_verbatim(rows, hits, found, min_words)).toDF(id_col, "start_word", "end_word", "first_id", "first_start", "first_end", "similarity")
 
 
 _WORDS = re.compile(r"[^\x20\x09-\x0D]+")

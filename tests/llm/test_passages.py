@@ -52,6 +52,21 @@ def test_removal_keeps_first_occurrences_and_clean_texts(docs):
     assert dict(rows)[51].split()[51:] == left[51].split()
 
 
+def test_finds_passages_whose_parts_stand_alone_earlier(docs):
+    r = random.Random(3)
+    text = lambda n: ["".join(r.choice("abcdefgh") for _ in range(6)) for _ in range(n)]
+    rows, passages_at = [], {}
+    for k in range(0, 200, 5):
+        one, two = text(r.randint(27, 45)), text(r.randint(27, 45))
+        rows += [(k, text(20) + one + text(20)), (k + 1, text(9) + two + text(30))]
+        rows += [(k + 2, text(12) + one + two + text(15)), (k + 3, text(40) + one + two + text(3))]
+        passages_at[k + 3] = (40, 40 + len(one + two))
+    found = passages.repeated_passages(docs([(i, " ".join(w)) for i, w in rows])).collect()
+    assert {f.doc_id for f in found} == set(passages_at)
+    for i, (start, end) in passages_at.items():
+        assert any(f.first_id == i - 1 and f.start_word <= start and f.end_word >= end for f in found if f.doc_id == i), i
+
+
 def test_chains_skip_crossing_matches():
     found = passages.chains([0, 10, 20, 30, 40], [100, 110, 5, 130, 140])
     assert found[0] == [0, 1, 3, 4] and found[1] == [2]
