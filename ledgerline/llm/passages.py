@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.common import free_names, saved, windows, word_hashes
@@ -124,12 +124,13 @@ def chains(at: list[int], other: list[int]) -> list[list[int]]:
     return out
 
 
-def _document_chains(matches: list[dict]) -> list[tuple[int, list[int], list[int]]]:
-    """Chains (first_id, at, first_at) of a document's matches with all first documents.
+def _document_chains(matches: list[dict]) -> list[tuple[int, list[int], list[int], bool]]:
+    """Chains (first_id, at, first_at, covered) of a document's matches with all first documents.
 
     The chain with the most matches comes first. Where its matches follow each other as
-    closely as seeds do, the texts agree, and matches there with other documents are left
-    out: they would tell of the same passage again.
+    closely as seeds do, the texts seem to agree, and matches there with other documents would
+    tell of the same passage again. Chains that lose matches so are also given whole, marked as
+    covered: they count where the chain above them turns out to be no passage.
     """
     by_first: dict[int, list[tuple[int, int]]] = {}
     for m in matches:
@@ -143,10 +144,12 @@ def _document_chains(matches: list[dict]) -> list[tuple[int, list[int], list[int
     out = []
     for first, at, other in found:
         new = [i for i, x in enumerate(at) if not covered[x]]
+        if not new or new[-1] + 1 - new[0] < len(at):
+            out.append((first, at, other, True))
         if new:
             # The chain stays whole between the first and the last match that is new.
             low, high = new[0], new[-1] + 1
-            out.append((first, at[low:high], other[low:high]))
+            out.append((first, at[low:high], other[low:high], False))
             for x, y in zip(at, at[1:]):
                 if y - x <= SEED_WINDOW:
                     covered[x : y + 1] = b"\1" * (y + 1 - x)
@@ -155,20 +158,21 @@ def _document_chains(matches: list[dict]) -> list[tuple[int, list[int], list[int
 
 def _chain_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows, firsts, a, b = [], [], [], []
+        rows, firsts, a, b, under = [], [], [], [], []
         for i, matches in enumerate(batch.column("matches").to_pylist()):
-            for first, at, other in _document_chains(matches):
+            for first, at, other, covered in _document_chains(matches):
                 rows.append(i)
                 firsts.append(first)
                 a.append(at)
                 b.append(other)
+                under.append(covered)
         grid = lambda low, high: (pa.array([max(0, x - MARGIN) // MARGIN * MARGIN for x in low], pa.int32()),
                                   pa.array([(x + 2 * MARGIN) // MARGIN * MARGIN for x in high], pa.int32()))
         take = pa.array(rows, pa.int64())
         yield pa.RecordBatch.from_arrays(
             [batch.column("id").take(take), pa.array(firsts, pa.int64()), pa.array(a, pa.list_(pa.int32())), pa.array(b, pa.list_(pa.int32())),
-             *grid([x[0] for x in a], [x[-1] for x in a]), *grid([x[0] for x in b], [x[-1] for x in b])],
-            ["id", "first_id", "at", "first_at", "low", "high", "first_low", "first_high"])
+             *grid([x[0] for x in a], [x[-1] for x in a]), *grid([x[0] for x in b], [x[-1] for x in b]), pa.array(under, pa.bool_())],
+            ["id", "first_id", "at", "first_at", "low", "high", "first_low", "first_high", "covered"])
 
 
 def _span_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -250,6 +254,22 @@ def _passage_rows(min_words: int, similarity: float):
     return run
 
 
+def _aligned(rows: DataFrame, chained: DataFrame, min_words: int, similarity: float) -> DataFrame:
+    """The passages around chains that are long and similar enough."""
+    spans = chained.select("id", "low", "high").unionByName(chained.select(F.col("first_id").alias("id"), F.col("first_low").alias("low"), F.col("first_high").alias("high")))
+    wanted = spans.distinct().groupBy("id").agg(F.collect_list(F.struct("low", "high")).alias("spans"))
+    words = saved(rows.join(wanted.hint("merge"), "id").mapInArrow(_span_words, "id bigint, low int, high int, words array<int>").dropDuplicates(["id", "low", "high"]), "span-words")
+    both = chained.join(words.toDF("first_id", "first_low", "first_high", "first_words"), ["first_id", "first_low", "first_high"]).join(words, ["id", "low", "high"])
+    kind = "id bigint, start bigint, end bigint, first_id bigint, first_start bigint, first_end bigint, similarity double"
+    return saved(both.mapInArrow(_passage_rows(min_words, similarity), kind).distinct(), "passages")
+
+
+def _outside(df: DataFrame, found: DataFrame, start: Column, end: Column) -> DataFrame:
+    """Rows of `df` whose words from `start` to `end` are not all in one passage found."""
+    known = found.select(F.col("id").alias("known"), F.col("start").alias("from"), F.col("end").alias("to"))
+    return df.join(known, (F.col("id") == F.col("known")) & (F.col("from") <= start) & (F.col("to") >= end), "left_anti")
+
+
 def _run_starts(at: np.ndarray, min_words: int) -> list[tuple[int, int]]:
     """Where runs of `min_words` words can start, as (first, end), whose seeds are all among those at `at`.
 
@@ -327,8 +347,7 @@ def _verbatim(rows: DataFrame, hits: DataFrame, found: DataFrame, min_words: int
         .select("id", F.col("low").cast("bigint").alias("start"), (F.col("high") + min_words).cast("bigint").alias("end"), "first_id",
                 (F.col("low") + F.col("shift")).cast("bigint").alias("first_start"), (F.col("high") + F.col("shift") + min_words).cast("bigint").alias("first_end"), F.lit(1.0).alias("similarity"))
     )
-    known = found.select(F.col("id").alias("known"), F.col("start").alias("from"), F.col("end").alias("to"))
-    return passages.join(known, (F.col("id") == F.col("known")) & (F.col("from") <= F.col("start")) & (F.col("to") >= F.col("end")), "left_anti")
+    return _outside(passages, found, F.col("start"), F.col("end"))
 
 
 def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -346,14 +365,11 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
     seeds = saved(rows.mapInArrow(_seeds(min_words), "id bigint, at int, seed bigint"), "seeds")
     hits = _repeated(seeds, "repeated-seeds")
     matches = _with_first_place(hits).groupBy("id").agg(F.sort_array(F.collect_list(F.struct("at", "first_at", "first_id"))).alias("matches"))
-    kind = "id bigint, first_id bigint, at array<int>, first_at array<int>, low int, high int, first_low int, first_high int"
+    kind = "id bigint, first_id bigint, at array<int>, first_at array<int>, low int, high int, first_low int, first_high int, covered boolean"
     chained = saved(matches.mapInArrow(_chain_rows, kind), "chains")
-    spans = chained.select("id", "low", "high").unionByName(chained.select(F.col("first_id").alias("id"), F.col("first_low").alias("low"), F.col("first_high").alias("high")))
-    wanted = spans.distinct().groupBy("id").agg(F.collect_list(F.struct("low", "high")).alias("spans"))
-    words = saved(rows.join(wanted.hint("merge"), "id").mapInArrow(_span_words, "id bigint, low int, high int, words array<int>").dropDuplicates(["id", "low", "high"]), "span-words")
-    both = chained.join(words.toDF("first_id", "first_low", "first_high", "first_words"), ["first_id", "first_low", "first_high"]).join(words, ["id", "low", "high"])
-    kind = "id bigint, start bigint, end bigint, first_id bigint, first_start bigint, first_end bigint, similarity double"
-    found = saved(both.mapInArrow(_passage_rows(min_words, similarity), kind).distinct(), "passages")
+    found = _aligned(rows, chained.where("not covered"), min_words, similarity)
+    left = _outside(chained.where("covered"), found, F.element_at("at", 1), F.element_at("at", -1) + SEED_WORDS)
+    found = found.unionByName(_aligned(rows, saved(left, "covered-chains"), min_words, similarity))
     return found.unionByName(_verbatim(rows, hits, found, min_words)).toDF(id_col, "start_word", "end_word", "first_id", "first_start", "first_end", "similarity")
 
 

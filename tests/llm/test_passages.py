@@ -67,6 +67,24 @@ def test_finds_passages_whose_parts_stand_alone_earlier(docs):
         assert any(f.first_id == i - 1 and f.start_word <= start and f.end_word >= end for f in found if f.doc_id == i), i
 
 
+def test_loose_version_does_not_hide_a_close_copy(docs):
+    r = random.Random(5)
+    text = lambda n: ["".join(r.choice("abcdefgh") for _ in range(6)) for _ in range(n)]
+    rows = []
+    for k in range(0, 180, 3):
+        passage, loose, at = text(80), [], 0
+        while at < 80:  # an earlier version with so many words put in that it is no passage
+            n = r.randint(15, 20)
+            loose += passage[at : at + n] + text(r.randint(8, 10))
+            at += n
+        edited = passage[:40] + ["changed"] + passage[41:]
+        rows += [(k, text(20) + loose + text(20)), (k + 1, text(20) + passage + text(20)), (k + 2, text(30) + edited + text(9))]
+    found = passages.repeated_passages(docs([(i, " ".join(w)) for i, w in rows])).collect()
+    # In these groups the loose version has most of the first occurrences, but not all.
+    for k in (17, 48, 51, 52):
+        assert any(f.first_id == 3 * k + 1 and f.start_word <= 31 and f.end_word >= 109 for f in found if f.doc_id == 3 * k + 2), k
+
+
 def test_chains_skip_crossing_matches():
     found = passages.chains([0, 10, 20, 30, 40], [100, 110, 5, 130, 140])
     assert found[0] == [0, 1, 3, 4] and found[1] == [2]
