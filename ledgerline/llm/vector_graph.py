@@ -1,7 +1,7 @@
 """Near-duplicate vectors, found with a flat graph that is built and searched in shards.
 
-1. Equal vectors become one node. Nodes go to the shards of their nearest centres, several
-   each, so that shards overlap; a shard that is too large is cut into blocks, and every
+1. Equal vectors become one node. Nodes go to the shards of their nearest centres and of
+   all that are about as near, so that near vectors share one however many there are; a shard that is too large is cut into blocks, and every
    pair of blocks is a task.
 2. In each task nodes get edges to near nodes, robustly pruned: a candidate is left out if
    a neighbour taken before is much nearer to it than the node is. The edges that a node has
@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from ledgerline.llm.common import saved
 from ledgerline.llm.graph import components
 
-OVERLAP = 3  # shards a vector is in
+OVERLAP = 3  # shards a vector is in at least
+MARGIN = 0.25  # it is also in those whose centre is less similar than the nearest by this share of the distance asked
 BLOCK = 1000  # vectors of a shard that are handled together; a task has up to two blocks
 DEGREE, CANDIDATES, ALPHA = 24, 64, 1.2
 BEAM, ROUNDS = 4, 60
@@ -49,13 +50,17 @@ def _unit(lists: pa.Array) -> np.ndarray:
     return v / np.linalg.norm(v, axis=1, keepdims=True)
 
 
-def _shards(centres):
+def _shards(centres, margin: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         c = centres.value
         for batch in batches:
             if batch.num_rows:
-                near = np.argsort(-(_unit(batch.column("vec")) @ c.T), axis=1, kind="stable")[:, :OVERLAP]
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(list(near.astype(np.int32)), pa.list_(pa.int32()))], [*batch.schema.names, "shards"])
+                similar = _unit(batch.column("vec")) @ c.T
+                near = similar >= similar.max(axis=1, keepdims=True) - margin
+                np.put_along_axis(near, np.argpartition(-similar, min(OVERLAP, len(c)) - 1, axis=1)[:, :OVERLAP], True, axis=1)
+                ends = np.append(0, np.cumsum(near.sum(axis=1))).astype(np.int32)
+                shards = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.nonzero(near)[1].astype(np.int32)))
+                yield pa.RecordBatch.from_arrays([*batch.columns, shards], [*batch.schema.names, "shards"])
 
     return run
 
@@ -135,13 +140,14 @@ def _found(at_least: float):
         np.fill_diagonal(linked, False)
         linked |= linked.T
         # A pair counts in the first shard that both are in, where the task is that of its blocks.
-        shards = np.array(table["shards"].to_pylist())
         shard, lower, upper = (table[c][0].as_py() for c in ("shard", "lower", "upper"))
-        common = np.full((n, n), 1 << 30, np.int32)
-        for i in range(shards.shape[1]):
-            first = shards[:, i, None]
-            common = np.where((first[:, :, None] == shards[None]).any(axis=2) & (first < common), first, common)
-        mine = linked & (common == shard) & (np.minimum(block[:, None], block) == lower) & (np.maximum(block[:, None], block) == upper)
+        shards = table["shards"].combine_chunks()
+        member, of = np.repeat(np.arange(n), np.diff(shards.offsets.to_numpy())), shards.flatten().to_numpy()
+        before = of < shard
+        names, column = np.unique(of[before], return_inverse=True)
+        earlier = np.zeros((n, len(names)), np.float32)
+        earlier[member[before], column] = 1
+        mine = linked & (earlier @ earlier.T == 0) & (np.minimum(block[:, None], block) == lower) & (np.maximum(block[:, None], block) == upper)
         links = (mine @ size.astype(np.float64)).astype(np.int64)
         a, b = np.nonzero(mine)
         root = np.arange(n)
@@ -183,7 +189,7 @@ def near_vectors(vectors: DataFrame, at_least: float = 0.9, id_col: str = "vec_i
     sample = usual.orderBy(F.xxhash64("id")).limit(max_sample).select("vec").toArrow()["vec"].combine_chunks()
     k = int(min(len(sample) / 8 + 1, OVERLAP * usual.count() / (BLOCK / 2) + 1))
     centres = spark.sparkContext.broadcast(_centres(_unit(sample), k))
-    placed = saved(usual.mapInArrow(_shards(centres), "id bigint, n bigint, vec array<float>, shards array<int>"), "placed")
+    placed = saved(usual.mapInArrow(_shards(centres, MARGIN * (2 - 2 * at_least) ** 0.5), "id bigint, n bigint, vec array<float>, shards array<int>"), "placed")
     members = placed.select("id", "n", "vec", "shards", F.explode("shards").alias("shard"))
     blocks = members.groupBy("shard").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     tasks = (

@@ -45,5 +45,19 @@ def test_equals_all_pairs(spark, monkeypatch, block):
     assert vector_graph.recall(table.where("vec_id not in (7)"), found) > 0.97
 
 
+def test_near_pairs_meet_among_many_shards(spark, monkeypatch):
+    r = np.random.default_rng(2)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    # The centres that a table of several hundred thousand vectors has.
+    centres = vector_graph._centres(unit(r.normal(size=(20_000, 64))), 2501)
+    monkeypatch.setattr(vector_graph, "_centres", lambda sample, k: centres)
+    one, other = unit(r.normal(size=(1500, 64))), r.normal(size=(1500, 64))
+    other = unit(other - (other * one).sum(axis=1, keepdims=True) * one)
+    pairs = np.concatenate([one, 0.905 * one + (1 - 0.905**2) ** 0.5 * other]).astype(np.float32)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(pairs)], "vec_id bigint, embedding array<float>")
+    linked = vector_graph.near_vectors(table).where("n_links = 1").count()
+    assert linked >= 0.98 * len(pairs), linked
+
+
 def test_empty_table(spark):
     assert vector_graph.near_vectors(spark.createDataFrame([], "vec_id bigint, embedding array<float>")).count() == 0
