@@ -10,7 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import fingerprints, language, mixing, packing, passages, quality, shingle_join, tokens, vector_graph, warc
+from ledgerline.llm import (byte_pairs, collocations, conversation_trie, fingerprints, language, mixing, packing, passages, quality, shingle_join,
+                            tokens, vector_graph, warc)
 from ledgerline.session import run_dir
 from ledgerline.sources.tables import read_table
 
@@ -86,3 +87,27 @@ def page_archives(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Links and components of all embeddings with a cosine of at least 0.9."""
     return vector_graph.near_vectors(read_table(spark, root, "embeddings"))
+
+
+def conversation_prefixes(spark: SparkSession, root: str) -> DataFrame:
+    """The prefix trie of all conversations, each begun with turns of the first of its five.
+
+    How many turns a conversation takes over follows from its id, 0 to 8.
+    """
+    conversations = read_table(spark, root, "conversations")
+    plan = conversations.select(F.col("conv_id").cast("bigint").alias("conv_id")).where("conv_id is not null").distinct().select(
+        "conv_id", (F.col("conv_id") - F.col("conv_id") % 5).alias("base_id"), (F.crc32(F.col("conv_id").cast("string")) % 9).alias("head"))
+    return conversation_trie.prefix_trie(conversations, plan)
+
+
+def frequent_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 phrases of two or three words in each language that belong together most."""
+    return collocations.collocations(read_table(spark, root, "documents"), max_words=3, min_count=10, top=2000, covered_percent=50)
+
+
+def byte_pair_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Token ids of all documents and the bytes they decode to, as digests."""
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
+    encoded = byte_pairs.encode_texts(read_table(spark, root, "documents"), ranks)
+    return byte_pairs.decode_ids(encoded, ranks).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("bytes", 256).alias("decoded_sha256"))
