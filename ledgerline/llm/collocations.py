@@ -9,6 +9,7 @@ count, because the end of a piece of text is counted as a next word too.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import saved, span_hashes, text_bytes
+from ledgerline.llm.common import mix, saved, span_hashes, text_bytes
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -28,6 +29,9 @@ _IN_WORD[[*b" \t"]] = False
 WINDOW_BYTES = 16 << 20
 # Stripes of very frequent words are merged in so many parts.
 SECTIONS = 64
+FREQUENT_SHARE = 1000
+# 2^27 bits (16 MB) tell apart some ten million frequent phrases.
+FILTER_BITS = 27
 STRIPES = "lang string, prefix string, section int, next array<string>, n array<bigint>"
 
 
@@ -42,18 +46,53 @@ def _windows(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int]]
         start = stop
 
 
-def _rows(langs: pa.Array, lang: np.ndarray, phrases: pa.Array, phrase: np.ndarray, section: np.ndarray, following: pa.Array, n: np.ndarray) -> pa.RecordBatch:
-    """Stripes from counts of next words that are sorted by phrase and section."""
-    first = np.flatnonzero(np.diff(phrase * (SECTIONS + 1) + section, prepend=-1))
-    cuts, owner = pa.array(np.append(first, len(phrase)), pa.int32()), phrase[first]
-    return pa.RecordBatch.from_arrays(
-        [langs.take(pa.array(lang[owner])), phrases.take(pa.array(owner)), pa.array(section[first], pa.int32()),
-         pa.ListArray.from_arrays(cuts, following), pa.ListArray.from_arrays(cuts, pa.array(n, pa.int64()))],
-        ["lang", "prefix", "section", "next", "n"])
+def _combined(h: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return mix(h * np.uint64(31) + words)
+
+
+def _bits(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+
+
+def _hash_each(words: pa.Array) -> np.ndarray:
+    """A hash of every string of an array."""
+    data, offsets = text_bytes(words)
+    filled = np.diff(offsets) > 0
+    out = np.zeros(len(words), np.uint64)
+    if filled.any():
+        out[filled] = span_hashes(data[: offsets[-1]], offsets[:-1][filled])
+    return out
+
+
+def _filter_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The filter's bit for each phrase; all phrases have equally many words."""
+    for batch in batches:
+        if batch.num_rows:
+            words = pc.split_pattern(batch.column("phrase"), " ")
+            each = _hash_each(words.flatten()).reshape(batch.num_rows, -1)
+            h = _hash_each(batch.column("lang"))
+            for i in range(each.shape[1]):
+                h = _combined(h, each[:, i])
+            yield pa.RecordBatch.from_arrays([pa.array(_bits(h))], ["bit"])
+
 
+def _phrase_filter(phrases: DataFrame) -> np.ndarray:
+    """A bit field of fixed size, set for every phrase of a table of (lang, phrase).
 
-def _stripes(data: np.ndarray, offsets: np.ndarray, lang_of: np.ndarray, langs: pa.Array, max_words: int, frequent: pa.Array) -> Iterator[pa.RecordBatch]:
-    """Stripes of all phrases of fewer than `max_words` words in one window of texts."""
+    With very many phrases more bits are set than needed: then more stripes are built, and
+    results stay the same.
+    """
+    at = F.col("bit") + 1
+    parts = phrases.select("lang", "phrase").mapInArrow(_filter_places, "bit bigint").groupBy(F.bitmap_bucket_number(at).alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("bits")).collect()
+    field = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
+    for part, bits in parts:
+        field[(part - 1) * len(bits) : part * len(bits)] = np.frombuffer(bits, np.uint8)
+    return field
+
+
+def _stripes(data: np.ndarray, offsets: np.ndarray, lang_of: np.ndarray, langs: pa.Array, length: int, field: np.ndarray | None, frequent: pa.Array) -> Iterator[pa.RecordBatch]:
+    """Stripes of all phrases of `length` words in one window of texts that pass the filter."""
     inside = _IN_WORD[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
@@ -63,52 +102,62 @@ def _stripes(data: np.ndarray, offsets: np.ndarray, lang_of: np.ndarray, langs:
     if not len(start):
         return
     letters = data[inside]
-    at = np.cumsum(inside)[start] - 1
-    bounds = np.append(at, len(letters))
+    bounds = np.append(np.cumsum(inside)[start] - 1, len(letters))
     words = pa.LargeStringArray.from_buffers(len(start), pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(letters)).dictionary_encode()
     known, code = words.dictionary.cast(pa.string()), words.indices.to_numpy().astype(np.int64)
-    size = len(known)
-    hashes = np.empty(size, np.uint64)
-    hashes[code] = span_hashes(letters, at)
-    hot = pc.is_in(known, value_set=frequent).to_numpy(zero_copy_only=False)
+    size, hashes = len(known), np.append(_hash_each(known), np.uint64(0))
     text = np.searchsorted(offsets, start, "right") - 1
     piece = np.cumsum(_ENDS_PIECE[data])[start]
-    last = np.append((np.diff(text) > 0) | (np.diff(piece) > 0), True)
     lang = lang_of[text]
-    total = np.bincount(lang, minlength=len(langs))
-    seen = np.flatnonzero(total)
-    # The empty phrase counts all words.
-    yield _rows(langs, np.arange(len(langs)), pa.repeat(pa.scalar("", pa.string()), len(langs)), seen, np.zeros(len(seen), np.int64), pa.nulls(len(seen), pa.string()), total[seen])
-
-    # For each place in the text, the number of the phrase whose last word stands there.
-    where = np.arange(len(code))
-    ids, phrase = np.unique(lang * size + code, return_inverse=True)
-    lang_at, spelled, all_hot = ids // size, known.take(pa.array(ids % size)), hot[ids % size]
-    following = pa.concat_arrays([known, pa.nulls(1, pa.string())])
-    hashes = np.append(hashes, np.uint64(0))
-    for length in range(1, max_words):
-        ended = last[where]
-        after = np.where(ended, size, code[np.minimum(where + 1, len(code) - 1)])
-        keys, longer, n = np.unique(phrase * (size + 1) + after, return_inverse=True, return_counts=True)
-        owner, word = keys // (size + 1), keys % (size + 1)
-        section = np.where(all_hot[owner], 1 + (hashes[word] % np.uint64(SECTIONS)).astype(np.int64), 0)
-        split = np.flatnonzero(section)
-        for some in (np.flatnonzero(section == 0), split[np.argsort(owner[split] * (SECTIONS + 1) + section[split], kind="stable")]):
-            if len(some):
-                yield _rows(langs, lang_at, spelled, owner[some], section[some], following.take(pa.array(word[some])), n[some])
-        where, phrase = where[~ended] + 1, longer[~ended]
-        if length + 1 == max_words or not len(where):
+    # How many words follow in the same piece, as far as it matters.
+    ends = np.flatnonzero(np.append((np.diff(text) > 0) | (np.diff(piece) > 0), True))
+    rest = ends[np.searchsorted(ends, np.arange(len(code)))] - np.arange(len(code))
+    at, may_follow = np.arange(len(code)), np.ones(len(code) + 1, bool)
+    if length:
+        at = np.flatnonzero(rest >= length - 1)
+        h = _hash_each(langs)[lang[at]]
+        for i in range(length):
+            h = _combined(h, hashes[code[at + i]])
+        bit = _bits(h)
+        passed = (field[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1
+        at = at[passed]
+        # A longer phrase is frequent only if its last words are too.
+        may_follow[:] = False
+        may_follow[at] = True
+        if not len(at):
             return
-        # The phrases just counted begin the next, longer ones; those that end a piece don't.
-        word = np.minimum(word, size - 1)
-        lang_at, all_hot = lang_at[owner], all_hot[owner] & hot[word]
-        spelled = pc.binary_join_element_wise(spelled.take(pa.array(owner)), known.take(pa.array(word)), " ")
+    phrase, first = lang[at], None
+    for i in range(length):
+        phrase = np.unique(phrase * size + code[at + i], return_inverse=True)[1]
+    _, first, phrase = np.unique(phrase, return_index=True, return_inverse=True)
+    first = at[first]
+    follows = (rest[at] >= length) & may_follow[at + 1] if length else np.ones(len(at), bool)
+    after = np.where(follows, code[np.minimum(at + length, len(code) - 1)], size)
+    keys, n = np.unique(phrase * (size + 1) + after, return_counts=True)
+    owner, word = keys // (size + 1), keys % (size + 1)
+    hot, spelled = np.ones(len(first), bool), pa.repeat(pa.scalar("", pa.string()), len(first))
+    is_hot = pc.is_in(known, value_set=frequent).to_numpy(zero_copy_only=False)
+    for i in range(length):
+        hot &= is_hot[code[first + i]]
+        part = known.take(pa.array(code[first + i]))
+        spelled = pc.binary_join_element_wise(spelled, part, " ") if i else part
+    section = np.where(hot[owner], 1 + (hashes[word] % np.uint64(SECTIONS)).astype(np.int64), 0)
+    stripe = owner * (SECTIONS + 1) + section
+    order = np.argsort(stripe, kind="stable")
+    new = np.flatnonzero(np.diff(stripe[order], prepend=-1))
+    owner, cuts = owner[order][new], pa.array(np.append(new, len(order)), pa.int32())
+    following = pa.concat_arrays([known, pa.nulls(1, pa.string())]).take(pa.array(word[order]))
+    yield pa.RecordBatch.from_arrays(
+        [langs.take(pa.array(lang[first][owner])), spelled.take(pa.array(owner)), pa.array(section[order][new], pa.int32()),
+         pa.ListArray.from_arrays(cuts, following), pa.ListArray.from_arrays(cuts, pa.array(n[order], pa.int64()))],
+        ["lang", "prefix", "section", "next", "n"])
 
 
-def _count_stripes(max_words: int, frequent: list[str]):
-    hot = pa.array(frequent, pa.string())
+def _count_stripes(length: int, field, frequent: list[str]):
+    """Task that builds the stripes of all phrases of `length` words that are in the broadcast `field`."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits, hot = field.value if length else None, pa.array(frequent, pa.string())
         for batch in batches:
             langs = batch.column("lang").dictionary_encode()
             data, offsets = text_bytes(batch.column("text"))
@@ -116,22 +165,15 @@ def _count_stripes(max_words: int, frequent: list[str]):
             for start, stop in _windows(data, offsets):
                 some = slice(int(np.searchsorted(offsets, start, "right")) - 1, int(np.searchsorted(offsets, stop)) + 1)
                 yield from _stripes(data[start:stop], np.clip(offsets[some] - start, 0, stop - start),
-                                    langs.indices.to_numpy()[some.start : some.stop - 1].astype(np.int64), langs.dictionary, max_words, hot)
+                                    langs.indices.to_numpy()[some.start : some.stop - 1].astype(np.int64), langs.dictionary, length, bits, hot)
 
     return run
 
 
-def frequent_words(texts: DataFrame, share: float = 0.001, sample: int = 2000) -> list[str]:
-    """Words that make up at least `share` of a sample of `texts`: at most 1 / `share` words.
-
-    They only decide which stripes are merged in parts; results don't depend on them.
-    """
-    total = texts.count()
-    some = texts.sample(min(1.0, sample / max(total, 1)), seed=0).select(
-        F.explode(F.split(F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), r"[ \t.,;:!?\n\x0B\f\r]+")).alias("word")).where("word <> ''")
-    counts = some.groupBy("word").count()
-    whole = counts.agg(F.sum("count")).scalar()
-    return [r["word"] for r in counts.where(F.col("count") >= whole * F.lit(share)).select("word").collect()]
+def _longer(stripes: DataFrame) -> DataFrame:
+    """The frequent phrases one word longer than the prefixes of merged stripes, with their counts."""
+    e = stripes.select("lang", "prefix", F.explode("longer").alias("e"))
+    return e.select("lang", F.when(F.col("prefix") == "", F.col("e.next")).otherwise(F.concat_ws(" ", "prefix", "e.next")).alias("phrase"), F.col("e.n").alias("a"))
 
 
 def merged_stripes(docs: DataFrame, max_words: int = 3, min_count: int = 10, lang_col: str = "lang", text_col: str = "text") -> DataFrame:
@@ -140,17 +182,32 @@ def merged_stripes(docs: DataFrame, max_words: int = 3, min_count: int = 10, lan
     Returns (lang, prefix, total, longer): `longer` holds (next, n) for next words that follow at
     least `min_count` times. A phrase of very frequent words has its stripe in several rows,
     by next word, whose totals add up to its count. The empty phrase has the number of all words.
+
+    The texts are read once for each length, the empty phrase first. A phrase can only be
+    frequent if its first and its last words are, so all others stay out of the next
+    stripes, which keeps the shuffle small; a bit field of fixed size tells tasks which.
     """
+    spark = docs.sparkSession
     texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.coalesce(text_col, F.lit("")).alias("text"))
-    stripes = texts.mapInArrow(_count_stripes(max_words, frequent_words(texts)), STRIPES)
-    # Both aggregates keep the partitions of this one shuffle.
-    dealt = stripes.repartition("lang", "prefix", "section")
-    each = dealt.select("lang", "prefix", "section", F.explode(F.arrays_zip("next", "n")).alias("e"))
-    each = each.groupBy("lang", "prefix", "section", F.col("e.next").alias("next")).agg(F.sum("e.n").alias("n"))
-    longer = F.when((F.col("n") >= min_count) & F.col("next").isNotNull(), F.struct("next", "n"))
-    merged = each.groupBy("lang", "prefix", "section").agg(F.sum("n").alias("total"), F.collect_list(longer).alias("longer"))
-    # A part of a stripe may be small although the whole is not.
-    return merged.where((F.col("total") >= min_count) | (F.col("section") > 0) | (F.col("prefix") == "")).drop("section")
+    levels, field, frequent = [], None, []
+    for length in range(max_words):
+        # Both aggregates keep the partitions of this one shuffle.
+        dealt = texts.mapInArrow(_count_stripes(length, field, frequent), STRIPES).repartition("lang", "prefix", "section")
+        each = dealt.select("lang", "prefix", "section", F.explode(F.arrays_zip("next", "n")).alias("e"))
+        each = each.groupBy("lang", "prefix", "section", F.col("e.next").alias("next")).agg(F.sum("e.n").alias("n"))
+        longer = F.when((F.col("n") >= min_count) & F.col("next").isNotNull(), F.struct("next", "n"))
+        merged = each.groupBy("lang", "prefix", "section").agg(F.sum("n").alias("total"), F.collect_list(longer).alias("longer"))
+        # A part of a stripe may be small although the whole is not.
+        levels.append(saved(merged.where((F.col("total") >= min_count) | (F.col("section") > 0)).drop("section"), "stripes"))
+        if length + 1 < max_words:
+            found = _longer(levels[-1])
+            field = spark.sparkContext.broadcast(_phrase_filter(found))
+        if length == 0:
+            # At most one in FREQUENT_SHARE: words whose stripes are merged in parts.
+            words = found.groupBy("phrase").agg(F.sum("a").alias("a"))
+            least = levels[0].agg(F.sum("total")).first()[0] or 0
+            frequent = [r["phrase"] for r in words.where(F.col("a") * FREQUENT_SHARE >= least).select("phrase").collect()]
+    return reduce(DataFrame.unionByName, levels)
 
 
 def _join(words, start, length):
@@ -169,10 +226,9 @@ def collocations(docs: DataFrame, max_words: int = 3, min_count: int = 10, top:
     words of the language. A null language is `und`; null and empty texts count nothing. Ties
     go by a, then by the phrase's bytes. All counts cover all texts and are exact.
     """
-    stripes = saved(merged_stripes(docs, max_words, min_count, lang_col, text_col), "stripes")
+    stripes = merged_stripes(docs, max_words, min_count, lang_col, text_col)
     counts = stripes.groupBy("lang", F.col("prefix").alias("part")).agg(F.sum("total").alias("f"))
-    phrases = saved(stripes.select("lang", "prefix", F.explode("longer").alias("e")).select(
-        "lang", F.concat_ws(" ", "prefix", "e.next").alias("phrase"), F.col("e.n").alias("a")), "phrases")
+    phrases = saved(_longer(stripes.where("prefix <> ''")), "phrases")
     words, size = F.split("phrase", " "), F.size(F.split("phrase", " "))
     inner = F.flatten(F.transform(F.sequence(F.lit(2), size - 1), lambda n: F.transform(F.sequence(F.lit(1), size - n + 1), lambda at: _join(words, at, n))))
     covering = phrases.where(size > 2).select("lang", F.explode(inner).alias("phrase"), "a").groupBy("lang", "phrase").agg(F.max("a").alias("most"))

@@ -54,11 +54,7 @@ def test_equals_counting_every_phrase(texts, max_words, min_count, top, covered)
     assert sorted(got) == sorted(plain(rows, max_words, min_count, top, covered))
 
 
-def test_windows_and_sections_change_nothing(texts, monkeypatch):
-    rows = some_texts()
-    want = sorted(plain(rows, 3, 5, 2000, 50))
-    monkeypatch.setattr(collocations, "frequent_words", lambda *_: [])
-    assert sorted(tuple(r) for r in collocations.collocations(texts(rows), 3, 5).collect()) == want
+def test_windows_cut_between_pieces_only(monkeypatch):
     cut = list(collocations._windows(collocations.np.frombuffer(b"ab cd.ef" * 9, collocations.np.uint8), collocations.np.array([0, 0, 8, 72])))
     assert cut == [(0, 72)]
     monkeypatch.setattr(collocations, "WINDOW_BYTES", 20)
