@@ -26,7 +26,7 @@ _ENDS_PIECE[[*b".,;:!?\n\v\f\r"]] = True
 _IN_WORD = ~_ENDS_PIECE
 _IN_WORD[[*b" \t"]] = False
 
-WINDOW_BYTES = 16 << 20
+WINDOW_BYTES = 8 << 20
 # Stripes of very frequent words are merged in so many parts.
 SECTIONS = 64
 FREQUENT_SHARE = 1000
