@@ -5,22 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerline import schemas as S
 from ledgerline.functions.columns import money_total
-from ledgerline.jobs.common import staged, star, transactions
+from ledgerline.jobs.common import staged, star, successful_runs, transactions
 from ledgerline.jobs.models import SLICERS
 from ledgerline.operators import metrics as K
 from ledgerline.plans import models as M
 from ledgerline.session import work_dir
+from ledgerline.sources import tables as src
 
 
 def dashboard_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Total volume, customers, transactions and accounts.
 
-    The dimension counts are distinct keys of dim_customers and dim_account; every version
-    of a key shares it, so they equal the distinct staged keys, which is what is counted.
+    Customers and accounts are those of the dimensions as the last successful refresh
+    published them: every key with a change other than a delete up to that run. Facts cover
+    all changes.
     """
-    s = staged(spark, root)
-    return K.kpis(s["transactions"], s["customers"], s["account"], unique_keys=True)
+    last_run = successful_runs(spark, root).agg(F.unix_millis(F.max("run_at"))).scalar()
+
+    def published(table: str) -> DataFrame:
+        rows = src.raw_log(spark, root, table).where("op is null or op <> 'd'").where(F.col("ts_ms") <= last_run)
+        return rows.select(S.PRIMARY_KEY[table]).distinct()
+
+    return K.kpis(transactions(spark, root), published("customers"), published("account"), unique_keys=True)
 
 
 def sliced_dashboard_kpis(spark: SparkSession, root: str, **slicers) -> DataFrame:

@@ -25,24 +25,25 @@ def _decoded(spark: SparkSession, root: str, table: str | None = None) -> DataFr
     return LD.decode_objects(landed)
 
 
-def _landed_rows(spark: SparkSession, root: str, table: str) -> DataFrame:
+def landed_rows(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """Rows of one table that loading the landed objects appends, typed like its raw table."""
     rows = LD.loaded_values(_decoded(spark, root, table), table)
     return rows.select("path", *[f.name for f in S.RAW_SCHEMA[table].fields])
 
 
 def landed_rows_customers(spark: SparkSession, root: str) -> DataFrame:
     """Customer change rows that loading the landed objects appends, typed like raw_customers."""
-    return _landed_rows(spark, root, "customers")
+    return landed_rows(spark, root, "customers")
 
 
 def landed_rows_account(spark: SparkSession, root: str) -> DataFrame:
     """Account change rows that loading the landed objects appends, typed like raw_account."""
-    return _landed_rows(spark, root, "account")
+    return landed_rows(spark, root, "account")
 
 
 def landed_rows_transactions(spark: SparkSession, root: str) -> DataFrame:
     """Transaction change rows that loading the landed objects appends, typed like raw_transactions."""
-    return _landed_rows(spark, root, "transactions")
+    return landed_rows(spark, root, "transactions")
 
 
 def load_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -139,25 +140,14 @@ def load_landed(spark: SparkSession, landed: DataFrame, target: str) -> DataFram
     return spark.read.parquet(join_path(ledger, f"load_id={load_id}")).drop("load_id")
 
 
-def committed_loads(spark: SparkSession, target: str) -> list[str]:
-    """Ids of the committed loads under `target` (one per load run)."""
-    ledger = join_path(target, LEDGER)
-    if not path_exists(spark, ledger):
-        return []
-    return [r["load_id"] for r in spark.read.parquet(ledger).select("load_id").distinct().collect()]
-
-
-def committed_rows(spark: SparkSession, target: str, table: str, exclude_loads=()) -> DataFrame:
-    """Rows appended by committed loads to one raw table (empty if nothing loaded yet),
-    leaving out the loads named in `exclude_loads`."""
+def committed_rows(spark: SparkSession, target: str, table: str) -> DataFrame:
+    """Rows appended by committed loads to one raw table (empty if nothing loaded yet)."""
     schema = S.RAW_SCHEMA[table]
     ledger = join_path(target, LEDGER)
     path = join_path(target, S.RAW_TABLE[table])
     if not (path_exists(spark, ledger) and path_exists(spark, path)):
         return spark.createDataFrame([], T.StructType([T.StructField("path", T.StringType()), *schema.fields]))
     committed = spark.read.parquet(ledger).select("load_id").distinct()
-    if exclude_loads:
-        committed = committed.where(~F.col("load_id").isin(list(exclude_loads)))
     rows = spark.read.parquet(path)
     return rows.join(committed, "load_id", "left_semi").drop("load_id")
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import ledger as L
 from ledgerline.operators import profiling as P
+from ledgerline.operators.transfers import largest_deposits, trace
 from ledgerline.plans import models as M
 from ledgerline.sources import tables as src
 
@@ -20,9 +21,9 @@ def ledger_postings(spark: SparkSession, root: str) -> DataFrame:
     return _postings(spark, root)
 
 
-def running_balance(spark: SparkSession, root: str, hot_postings: int = L.HOT_ACCOUNT_POSTINGS) -> DataFrame:
+def running_balance(spark: SparkSession, root: str) -> DataFrame:
     """Balance after each posting from the account's opening balance, in booking order."""
-    return L.running_balance(_postings(spark, root), L.openings(src.raw_log(spark, root, "account")), hot_postings)
+    return L.running_balance(_postings(spark, root), L.openings(src.raw_log(spark, root, "account")))
 
 
 def overdraft_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -71,3 +72,35 @@ def dormant_accounts(spark: SparkSession, root: str, days: int = DORMANT_DAYS) -
     idle = F.col("_last_ms").isNull() | (F.col("_last_ms") < newest - F.lit(days * 86_400_000))
     return j.where(idle).select(
         "account_id", "customer_id", "balance", F.timestamp_millis("_last_ms").alias("last_posting_at"))
+
+
+def _typed_transactions(spark: SparkSession, root: str) -> DataFrame:
+    return M.current_transactions(src.raw_log(spark, root, "transactions")).withColumnRenamed("run_type", "transaction_type")
+
+
+def monthly_statements(spark: SparkSession, root: str) -> DataFrame:
+    """Account statements: balances, money in and money out of each account and month."""
+    current = M.current_transactions(src.raw_log(spark, root, "transactions"))
+    return L.statements(L.postings(current, keep=("ts_ms",)), L.openings(src.raw_log(spark, root, "account")))
+
+
+def unusual_amounts(spark: SparkSession, root: str, factor: int = 3, min_earlier: int = 5) -> DataFrame:
+    """Transactions far larger than what their account moved before."""
+    return L.unusual_amounts(_typed_transactions(spark, root), factor, min_earlier)
+
+
+def balance_drift_points(spark: SparkSession, root: str) -> DataFrame:
+    """Where the stored balances of accounts that fail reconciliation left the ledger."""
+    raw_a = src.raw_log(spark, root, "account")
+    return L.drift_points(balance_reconcile(spark, root), _postings(spark, root), L.openings(raw_a), raw_a, src.read_table(spark, root, "posting_links"))
+
+
+def transaction_risk_features(spark: SparkSession, root: str) -> DataFrame:
+    """What was known about the account just before each transaction, for fraud models."""
+    return L.risk_features(_typed_transactions(spark, root), running_balance(spark, root))
+
+
+def money_trace(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """Every account that the n largest deposits can have reached through later transfers."""
+    transactions = _typed_transactions(spark, root).select("transaction_id", "transaction_type", "account_id", "related_account_id", "amount")
+    return trace(transactions, largest_deposits(transactions, n))

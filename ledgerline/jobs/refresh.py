@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerline import schemas as S
 from ledgerline.jobs.common import successful_runs
-from ledgerline.jobs.landing import committed_loads, committed_rows, load_landed
+from ledgerline.jobs.landing import committed_rows, load_landed
 from ledgerline.jobs.streams import land_change_stream
 from ledgerline.operators import quality as Q
 from ledgerline.operators.history import upsert
@@ -25,9 +25,16 @@ DAILY_RUN_AT = "2026-05-22T02:00:00Z"
 
 def daily_refresh(spark: SparkSession, root: str, run_at: str = DAILY_RUN_AT, target: str | None = None,
                   enforce: bool = True) -> DataFrame:
-    """One refresh from the raw tables with empty prior history and fact; the gate report."""
+    """One refresh with empty prior history and fact; the gate report.
+
+    New landed objects are loaded first; staging covers the raw tables and the loaded rows. For
+    runs that go on from stored state, see `jobs.daily`.
+    """
     target = target or run_dir(spark, "daily-refresh")
-    report, _ = run_refresh(spark, src.raw_logs(spark, root), "1", run_at, target, enforce=enforce)
+    load_landed(spark, src.landed_files(spark, root), join_path(target, "lake"))
+    logs = {t: src.raw_log(spark, root, t).unionByName(committed_rows(spark, join_path(target, "lake"), t).drop("path"))
+            for t in S.TABLES}
+    report, _ = run_refresh(spark, logs, "1", run_at, target, enforce=enforce)
     return report.select("model", "duplicate_keys", "null_keys", "passed")
 
 
@@ -168,35 +175,3 @@ def end_to_end_refresh(spark: SparkSession, root: str, out: str | None = None, r
     _, state = run_refresh(spark, {t: df.drop("_source") for t, df in staged.items()}, run_id, run_at,
                            join_path(out, "marts"), prestaged=True)
     return spark.read.parquet(state.fact).select(*S.FACT_COLUMNS)
-
-
-def run_pipeline(spark: SparkSession, root: str, run_at: str, target: str, run_id: str = "1",
-                 state=None, enforce: bool = True):
-    """The daily job in order: load new landed objects once, fold the changes that arrived
-    into staging, extend history, rebuild dimensions, upsert the fact, gate.
-
-    The first run stages the raw logs and every committed load; later runs fold in only
-    the loads committed since (`advance_staging`), so a run's cost follows what arrived.
-    Returns (outcomes of this run's load, gate report, state for the next run). A failing
-    gate raises after its report is written.
-    """
-    lake = join_path(target, "lake")
-    outcomes = load_landed(spark, src.landed_files(spark, root), lake)
-    loads = committed_loads(spark, lake)
-    staged_paths, staged = {}, {}
-    for t in S.TABLES:
-        key = S.PRIMARY_KEY[t]
-        path = join_path(target, "staged", t, f"run={run_id}")
-        if state is None or state.staged is None:
-            new_rows = combined_log({"raw": src.raw_log(spark, root, t),
-                                     "landed": committed_rows(spark, lake, t)}, t).drop("_source")
-            previous = None
-        else:
-            new_rows = committed_rows(spark, lake, t, exclude_loads=state.applied_loads)
-            previous = spark.read.parquet(state.staged[t])
-        staged[t] = advance_staging(spark, previous, new_rows.select(*[f.name for f in S.RAW_SCHEMA[t].fields]), key, path)
-        staged_paths[t] = path
-    report, new_state = run_refresh(spark, staged, run_id, run_at, join_path(target, "marts"), state, enforce,
-                                    prestaged=True)
-    new_state.staged, new_state.applied_loads = staged_paths, tuple(loads)
-    return outcomes, report, new_state

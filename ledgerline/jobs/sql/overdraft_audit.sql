@@ -14,7 +14,7 @@ opening AS (
   QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY ts_ms ASC, seq ASC) = 1),
 rb AS (
   SELECT p.transaction_id, p.leg, p.account_id, p.delta,
-         CAST(o.opening + sum(p.delta) OVER (PARTITION BY p.account_id ORDER BY p.transaction_id,
+         CAST(o.opening + sum(coalesce(p.delta, 0)) OVER (PARTITION BY p.account_id ORDER BY p.transaction_id,
               CASE WHEN p.leg = 'debit' THEN 0 ELSE 1 END ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
               AS DECIMAL(38,2)) AS balance_after
   FROM postings p JOIN opening o ON o.account_id = p.account_id)

@@ -25,9 +25,10 @@ def duplicate_key_values(df: DataFrame, key: str) -> DataFrame:
 
 
 def key_health(df: DataFrame, key: str) -> DataFrame:
-    """One row: key values occurring more than once and rows with a null key."""
+    """One row: number of rows, key values occurring more than once and rows with a null key."""
     per_key = df.groupBy(F.col(key).alias("k")).agg(F.count(F.lit(1)).alias("n"))
     return per_key.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("row_count"),
         F.count_if(F.col("k").isNotNull() & (F.col("n") > 1)).alias("duplicate_keys"),
         F.coalesce(F.sum(F.when(F.col("k").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("null_keys"))
 

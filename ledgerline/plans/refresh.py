@@ -29,9 +29,9 @@ class RefreshState:
     account_history: str | None = None
     fact: str | None = None
     last_run_at: str | None = None
-    # Latest non-delete raw row per key of each table, and the loads already folded in.
-    staged: dict[str, str] | None = None
-    applied_loads: tuple[str, ...] = ()
+    dim_customers: str | None = None
+    dim_account: str | None = None
+    gate: str | None = None
 
 
 def instant_micros(value: str) -> int:
@@ -109,7 +109,7 @@ def run_refresh(spark: SparkSession, raw: dict[str, DataFrame], run_id, run_at:
     report_path = join_path(target, "gate", run)
     Q.gate_report(models).write.mode("overwrite").parquet(report_path)
     report = Q.in_check_order(spark.read.parquet(report_path))
-    new_state = RefreshState(hc_path, ha_path, fact_path, run_at, state.staged, state.applied_loads)
+    new_state = RefreshState(hc_path, ha_path, fact_path, run_at, dc_path, da_path, report_path)
     if enforce:
         Q.enforce_gate(report.collect())
     return report, new_state

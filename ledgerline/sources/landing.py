@@ -140,8 +140,11 @@ def _whole(text: Column) -> Column:
 
 
 def _money(text: Column, dtype: T.DecimalType) -> Column:
-    """Money from the shortest text of the stored double, rounded to cents."""
-    return F.round(text.try_cast(T.DecimalType(38, 9)), 2).try_cast(dtype)
+    """Money from the shortest text of the stored double, rounded to cents.
+
+    22 places hold every digit that a double has from half a cent up, so it is rounded once.
+    """
+    return F.round(text.try_cast(T.DecimalType(38, 22)), 2).try_cast(dtype)
 
 
 def typed_values(decoded: DataFrame, table: str, keep_headers: bool = False) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -46,3 +48,34 @@ def materialize(df, name: str, mode: str = "view", path: str | None = None):
     out = df.sparkSession.read.parquet(path)
     out.createOrReplaceTempView(name)
     return out
+
+
+def write_once(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file that appears whole or not at all; an existing one is an error."""
+    fs, target = _fs_path(spark, path)
+    if fs.exists(target):
+        raise FileExistsError(path)
+    part = target.getParent().suffix(f"/.{target.getName()}.{uuid.uuid4().hex}")
+    out = fs.create(part, False)
+    out.write(bytearray(text.encode()))
+    out.close()
+    if not fs.rename(part, target):
+        raise FileExistsError(path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    fs, p = _fs_path(spark, path)
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the visible files of a folder, in order; none if it doesn't exist."""
+    if not path_exists(spark, folder):
+        return []
+    fs, p = _fs_path(spark, folder)
+    return sorted(n for n in (s.getPath().getName() for s in fs.listStatus(p)) if not n.startswith(("_", ".")))

@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-TABLES = ["raw_customers", "raw_account", "raw_transactions", "landed_files", "change_messages", "refresh_runs"]
+TABLES = ["raw_customers", "raw_account", "raw_transactions", "landed_files", "change_messages", "refresh_runs", "posting_links"]
 
 
 def norm(v):

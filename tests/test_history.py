@@ -18,6 +18,8 @@ from ledgerline.operators.history import latest_per_key, scd2_merge, upsert
 from ledgerline.operators.quality import QualityGateError
 from ledgerline.plans import models as M
 from ledgerline.plans.refresh import run_refresh
+from ledgerline.sources import landing as LD
+from ledgerline.sources import messages as msg
 from ledgerline.sources import tables as src
 
 D = decimal.Decimal
@@ -171,6 +173,14 @@ def test_end_to_end_fact(spark, scratch):
     raw_keys = JM.fct_transactions(spark, folder).select("transaction_id")
     assert raw_keys.join(fact, "transaction_id", "left_anti").count() == 0
     assert fact.count() > raw_keys.count()
+    # All columns, from the same logs ranked here at once.
+    decoded = LD.decode_objects(src.landed_files(spark, folder))
+    streamed = msg.decode(src.change_messages(spark, folder))
+    logs = {t: src.raw_log(spark, folder, t).unionByName(LD.loaded_values(decoded, t).select(*S.RAW_SCHEMA[t].names)).unionByName(msg.rows_of(streamed, t))
+            for t in ("account", "transactions")}
+    want = M.fct_transactions(M.stg_transactions(logs["transactions"]), M.stg_account(logs["account"]))
+    a, b, na, nb = diff([tuple(r) for r in fact.collect()], [tuple(r) for r in want.select(*fact.columns).collect()])
+    assert (na, nb) == (0, 0), (a, b)
     for table in ("history_customers", "history_account", "dim_customers", "dim_account", "gate"):
         assert os.path.isdir(os.path.join(scratch, "marts", table))
     again = JR.end_to_end_refresh(spark, folder, out=scratch)
@@ -178,36 +188,6 @@ def test_end_to_end_fact(spark, scratch):
     assert (na, nb) == (0, 0), (a, b)
 
 
-def test_pipeline_folds_only_new_loads(spark, scratch):
-    """Two pipeline runs, the second with more landed objects, stage the same rows as
-    ranking raw plus every landed row at once; a third run with nothing new changes nothing."""
-    from ledgerline.jobs import landing as JL
-    from ledgerline.sources import landing as LD
-
-    folder = data_dir("sf0.01")
-    objects = spark.read.parquet(os.path.join(folder, "landed_files.parquet"))
-    first_half = os.path.join(scratch, "first")
-    objects.orderBy("path").limit(50).write.parquet(os.path.join(first_half, "landed_files.parquet"))
-    for t in ("raw_customers", "raw_account", "raw_transactions", "refresh_runs"):
-        spark.read.parquet(os.path.join(folder, f"{t}.parquet")).write.parquet(os.path.join(first_half, f"{t}.parquet"))
-    target = os.path.join(scratch, "target")
-    _, _, state = JR.run_pipeline(spark, first_half, "2026-05-27T02:00:00Z", target, "1", enforce=False)
-    outcomes, _, state = JR.run_pipeline(spark, folder, "2026-05-28T02:00:00Z", target, "2", state, enforce=False)
-    assert outcomes.count() == objects.count() - 50
-    decoded = LD.decode_objects(objects)
-    for t in S.TABLES:
-        allrows = src.raw_log(spark, folder, t).unionByName(
-            LD.loaded_values(decoded, t).select(*[f.name for f in S.RAW_SCHEMA[t].fields]))
-        want = latest_per_key(allrows, S.PRIMARY_KEY[t])
-        got = spark.read.parquet(state.staged[t])
-        a, b, na, nb = diff([tuple(r) for r in got.collect()], [tuple(r) for r in want.select(*got.columns).collect()])
-        assert (na, nb) == (0, 0), (t, a, b)
-    fact_before = spark.read.parquet(state.fact).count()
-    outcomes, _, state = JR.run_pipeline(spark, folder, "2026-05-29T02:00:00Z", target, "3", state, enforce=False)
-    assert outcomes.count() == 0
-    assert spark.read.parquet(state.fact).count() == fact_before
-
-
 def test_delete_modes(spark):
     # Made-up log: key 1 is inserted then deleted; key 2 is inserted, deleted, inserted again.
     log = spark.createDataFrame([(1, "a", "c", 1, 1), (1, None, "d", 2, 2), (2, "b", "c", 1, 3), (2, None, "d", 2, 4),

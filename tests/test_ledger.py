@@ -8,28 +8,56 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from compare import diff
+from compare import diff, duckdb_rows
 from conftest import data_dir
 from ledgerline import schemas as S
 from ledgerline.jobs import changes, ledger, quality
 from ledgerline.operators import ledger as L
 from ledgerline.operators.asof import asof_latest
+from ledgerline.operators.running import running
 from ledgerline.plans.models import current_transactions
+from ledgerline.reference_sql import load
 from ledgerline.sources import messages as msg
 from ledgerline.sources import tables as src
 
 D = decimal.Decimal
 
 
-@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
-def test_split_running_balance_equals_single_window(spark, sf):
-    folder = data_dir(sf)
-    split = ledger.running_balance(spark, folder, hot_postings=40)
-    plain = ledger.running_balance(spark, folder, hot_postings=10**12)
-    a, b, na, nb = diff([tuple(r) for r in split.collect()], [tuple(r) for r in plain.collect()])
+@pytest.fixture
+def many_slices(spark):
+    """Keep small shuffles in many partitions, so that running totals cross their borders."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
+def test_running_totals_cross_slices(spark, many_slices):
+    # Made-up rows: one key has most of them, and nulls stand at every border.
+    rows = [(1 if i % 5 else i, i, None if i % 3 else i) for i in range(2000)] + [(None, i, i) for i in range(50)]
+    df = spark.createDataFrame(rows, "k bigint, at bigint, v bigint").repartition(7)
+    got = {(r["k"], r["at"]): (r["total"], r["top"]) for r in running(df, "k", [F.col("at")], {"total": F.col("v")}, {"top": F.col("v")}).collect()}
+    want, so_far = {}, {}
+    for k, at, v in sorted(rows, key=lambda r: r[1]):
+        total, top = so_far.get(k, (0, None))
+        so_far[k] = want[k, at] = (total + (v or 0), top if v is None else v)
+    assert got == want
+
+
+@pytest.mark.parametrize("job", ["running_balance", "balance_drift_points", "unusual_amounts", "transaction_risk_features"])
+def test_slices_change_nothing(spark, many_slices, job):
+    folder = data_dir("odd")
+    df = getattr(ledger, job)(spark, folder)
+    a, b, na, nb = diff([tuple(r) for r in df.collect()], duckdb_rows(folder, load(job), df.columns))
     assert (na, nb) == (0, 0), (a, b)
 
 
+def test_null_amounts_keep_the_balance(spark):
+    # Made-up account 5 whose first and third transactions have no amount.
+    t = spark.createDataFrame([(i, 5, "deposit", a, None, "COMPLETED", None, "c", i, None, i) for i, a in enumerate([None, D("1.00"), None])], S.RAW_TRANSACTIONS)
+    opening = spark.createDataFrame([(5, D("10.00"))], "account_id bigint, opening decimal(10,2)")
+    assert [r["balance_after"] for r in L.running_balance(L.postings(t), opening).orderBy("transaction_id").collect()] == [D("10.00"), D("11.00"), D("11.00")]
+
+
 def test_overdraft_edges_and_numeric_order(spark):
     # Made-up account 5 with 10.00: draining to zero is allowed, one cent more is flagged;
     # ids 9 and 10 apply in numeric order.
