@@ -18,10 +18,10 @@ import sys
 
 def jobs() -> dict:
     """Every job taking (spark, root) with other parameters optional, by name."""
-    from ledgerline.jobs import changes, coverage, daily, dashboard, landing, ledger, models, privacy, quality, refresh, streams
+    from ledgerline.jobs import changes, coverage, daily, dashboard, feed, landing, ledger, models, privacy, quality, recovery, refresh, streams
 
     out = {}
-    for module in (models, dashboard, ledger, quality, changes, landing, streams, refresh, daily, coverage, privacy):
+    for module in (models, dashboard, ledger, quality, changes, landing, streams, refresh, daily, coverage, privacy, feed, recovery):
         for name, fn in vars(module).items():
             if inspect.isfunction(fn) and fn.__module__ == module.__name__ and not name.startswith("_"):
                 params = list(inspect.signature(fn).parameters.values())

@@ -13,7 +13,7 @@ from ledgerline.sources import messages as msg
 from ledgerline.sources import tables as src
 
 
-def change_sources(spark: SparkSession, root: str) -> DataFrame:
+def _change_sources(spark: SparkSession, root: str) -> DataFrame:
     """One row per table and change number: which sources hold the change, and when it was captured.
 
     Streamed changes carry the coordinates of their first message. `lost` marks changes
@@ -36,10 +36,10 @@ def change_sources(spark: SparkSession, root: str) -> DataFrame:
 
 def change_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Number of changes per table and combination of sources that hold them, and how many landing lost."""
-    return change_sources(spark, root).groupBy("table_name", "in_raw", "in_landed", "in_stream").agg(
+    return _change_sources(spark, root).groupBy("table_name", "in_raw", "in_landed", "in_stream").agg(
         F.count(F.lit(1)).alias("changes"), F.min("first_ts_ms").alias("first_ts_ms"), F.max("last_ts_ms").alias("last_ts_ms"), F.count_if("lost").alias("lost"))
 
 
 def lost_changes(spark: SparkSession, root: str) -> DataFrame:
     """The messages of changes that landing lost, so that they can be landed again."""
-    return change_sources(spark, root).where("lost").select("table_name", "seq", "message.*")
+    return _change_sources(spark, root).where("lost").select("table_name", "seq", "message.*")

@@ -10,6 +10,7 @@ from ledgerline.functions.columns import money_total
 from ledgerline.jobs.common import staged, star, successful_runs, transactions
 from ledgerline.jobs.models import SLICERS
 from ledgerline.operators import metrics as K
+from ledgerline.operators.segments import segment
 from ledgerline.plans import models as M
 from ledgerline.session import work_dir
 from ledgerline.sources import tables as src
@@ -133,3 +134,26 @@ def top_customers_by_account_type(spark: SparkSession, root: str, n: int = 10) -
            .select(F.row_number().over(w).cast("int").alias("rank"), "full_name"))
     return (split.join(top, "full_name", "inner")
             .select("rank", "full_name", "account_type", "volume", "transactions"))
+
+
+def customer_segments(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """Customers in k segments by how often they transact, how much they move and how much they hold.
+
+    Segments are numbered from 1 by ascending average volume. Transactions are totalled per
+    account before they meet their owner, so a busy account is one row.
+    """
+    s = staged(spark, root)
+    moved = s["transactions"].groupBy("account_id").agg(F.count(F.lit(1)).alias("transactions"), money_total("amount").alias("volume"))
+    held = s["account"].select("account_id", "customer_id", "balance").join(moved, "account_id", "left").groupBy("customer_id").agg(
+        F.sum("transactions").alias("transactions"), F.sum("volume").alias("volume"), F.sum("balance").alias("balance"))
+    rows = s["customers"].select("customer_id").join(held, "customer_id", "left").select(
+        "customer_id", F.coalesce("transactions", F.lit(0)).cast("bigint").alias("transactions"),
+        *[F.coalesce(c, F.lit(0)).cast(S.MONEY_TOTAL).alias(c) for c in ("volume", "balance")])
+    names = ["transactions", "volume", "balance"]
+    logs = rows.select("*", *[F.log1p(F.greatest(F.col(c), F.lit(0)).cast("double")).alias(f"f_{c}") for c in names])
+    spread = logs.agg(*[f(f"f_{c}").alias(f"{n}_{c}") for c in names for n, f in (("m", F.avg), ("s", F.stddev_pop))]).first()
+    scaled = logs.withColumns({f"f_{c}": (F.col(f"f_{c}") - F.lit(spread[f"m_{c}"])) / F.lit(spread[f"s_{c}"]) if spread[f"s_{c}"] else F.lit(0.0) for c in names})
+    found = segment(scaled, [f"f_{c}" for c in names], k)
+    # One row a segment.
+    order = found.groupBy("segment").agg(F.avg("volume").alias("v")).select("segment", F.row_number().over(Window.orderBy("v", "segment")).alias("number"))
+    return found.join(F.broadcast(order), "segment").select("customer_id", *names, F.col("number").alias("segment"))

@@ -104,3 +104,10 @@ def money_trace(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """Every account that the n largest deposits can have reached through later transfers."""
     transactions = _typed_transactions(spark, root).select("transaction_id", "transaction_type", "account_id", "related_account_id", "amount")
     return trace(transactions, largest_deposits(transactions, n))
+
+
+def daily_ledger_proof(spark: SparkSession, root: str) -> DataFrame:
+    """The bank's books day by day: money held against new accounts and postings."""
+    raw_a = src.raw_log(spark, root, "account")
+    current = M.current_transactions(src.raw_log(spark, root, "transactions"))
+    return L.daily_proof(raw_a, M.stg_account(raw_a), L.postings(current, keep=("ts_ms",)))

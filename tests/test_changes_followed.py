@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from compare import diff
 from conftest import data_dir
 from ledgerline import schemas as S
-from ledgerline.jobs import coverage, ledger, privacy
+from ledgerline.jobs import coverage, dashboard, feed, ledger, models, privacy, recovery
 from ledgerline.jobs.landing import landed_rows
 from ledgerline.jobs.streams import cdc_stream_landing
 from ledgerline.operators.transfers import trace
@@ -99,3 +99,44 @@ def test_erasing_twice_changes_nothing(spark, scratch):
     gone = privacy.deleted_customers(src.raw_log(spark, folder, "customers"))
     assert gone.count() > 0
     assert history.join(gone, "customer_id", "left_semi").where("coalesce(first_name, last_name, email) is not null").count() == 0
+
+
+def test_change_feed_adds_up_to_the_fact(spark, scratch):
+    folder = data_dir("odd")
+    changes = feed.fact_change_feed(spark, folder, scratch)
+    newest = F.max(F.struct("run_id", *S.FACT_COLUMNS[1:])).alias("f")
+    last = src.refresh_runs(spark, folder).where("state = 'success'").agg(F.max("run_at")).first()[0]
+    want = models.fct_transactions(spark, folder).where(F.col("event_time") <= F.lit(last)).count()
+    assert changes.groupBy("transaction_id").agg(newest).count() == want
+    again = feed.fact_change_feed(spark, folder, scratch)
+    a, b, na, nb = diff([tuple(r) for r in again.collect()], [tuple(r) for r in changes.collect()])
+    assert (na, nb) == (0, 0), (a, b)
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_restored_tables(spark, sf, scratch):
+    folder = data_dir(sf)
+    outcomes = recovery.restore_source_tables(spark, folder, out=scratch)
+    got = {(r["table_name"], r["key_id"]): r["outcome"] for r in outcomes.collect()}
+    assert len(got) == outcomes.count() and set(got.values()) >= {"deleted", "invalid", "orphan", "restored"}
+    for t in S.TABLES:
+        rows = spark.read.parquet(os.path.join(scratch, t))
+        assert rows.columns == S.ROW_COLUMNS[t]
+        assert {str(r[0]) for r in rows.select(S.PRIMARY_KEY[t]).collect()} == {k for (name, k), o in got.items() if name == t and o == "restored"}
+    rejected = spark.read.parquet(os.path.join(scratch, "rejected", "account")).where("outcome = 'orphan'").collect()
+    assert all(got.get(("customers", str(r["customer_id"]))) != "restored" for r in rejected)
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_segments_are_compact(spark, sf):
+    rows = dashboard.customer_segments(spark, data_dir(sf)).toPandas()
+    import numpy as np
+    x = np.log1p(np.maximum(rows[["transactions", "volume", "balance"]].astype(float), 0))
+    x = ((x - x.mean()) / x.std()).to_numpy()
+    assert set(rows["segment"]) == {1, 2, 3, 4, 5} and rows["customer_id"].is_unique
+    means = np.array([x[rows["segment"] == k].mean(0) for k in range(1, 6)])
+    nearest = ((x[:, None] - means) ** 2).sum(2).argmin(1) + 1
+    assert (nearest != rows["segment"]).mean() <= 0.01
+    volumes = rows["volume"].astype(float).groupby(rows["segment"]).mean()
+    assert volumes.is_monotonic_increasing
+    assert (rows.groupby(["transactions", "volume", "balance"])["segment"].nunique() == 1).all()

@@ -4,13 +4,12 @@ import os
 
 from conftest import data_dir
 from ledgerline.__main__ import jobs, main
-from test_empty import JOBS
 
 
 def test_lists_every_job(capsys):
     assert main(["list"]) == 0
     listed = {line.split()[0] for line in capsys.readouterr().out.splitlines()}
-    assert listed == set(JOBS) == set(jobs())
+    assert listed == set(jobs()) and {"stg_account", "stored_daily_runs", "money_trace"} <= listed
 
 
 def test_runs_a_job_into_a_new_folder(spark, scratch):

@@ -1,28 +1,15 @@
 """Every job runs on empty tables and returns an empty result (or zero counts) with the
 same columns and types as on real data."""
 
-import inspect
 import os
 
 import pyarrow.parquet as pq
 import pytest
 
 from conftest import data_dir
-from ledgerline.jobs import changes, dashboard, landing, ledger, models, quality, refresh, streams
+from ledgerline.__main__ import jobs
 
-TABLES = ["raw_customers", "raw_account", "raw_transactions", "landed_files", "change_messages", "refresh_runs"]
-
-
-def jobs():
-    out = {}
-    for module in (models, dashboard, ledger, quality, changes, landing, streams, refresh):
-        for name, fn in vars(module).items():
-            if inspect.isfunction(fn) and fn.__module__ == module.__name__ and not name.startswith("_"):
-                params = list(inspect.signature(fn).parameters.values())
-                required = [p.name for p in params if p.default is inspect.Parameter.empty]
-                if required == ["spark", "root"]:
-                    out[name] = fn
-    return out
+TABLES = ["raw_customers", "raw_account", "raw_transactions", "landed_files", "change_messages", "refresh_runs", "posting_links"]
 
 
 JOBS = jobs()

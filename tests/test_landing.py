@@ -163,7 +163,7 @@ def brute_force_rows(folder, table):
 @pytest.mark.parametrize("table", S.TABLES)
 def test_landed_rows_match_brute_force(spark, sf, table):
     folder = data_dir(sf)
-    df = J._landed_rows(spark, folder, table)
+    df = J.landed_rows(spark, folder, table)
     want = brute_force_rows(folder, table)
     a, b, na, nb = diff([tuple(r) for r in df.collect()], want)
     assert (na, nb) == (0, 0), (a, b)
@@ -281,3 +281,9 @@ def test_reads_a_bucket_folder(spark, scratch):
     assert "_upload_note.txt" not in got
     tables = {r["table_name"] for r in LD.audit(objects).collect()}
     assert tables == {"customers", "account", "transactions", None}
+
+
+def test_money_is_rounded_once(spark):
+    rows = spark.createDataFrame([("1.00499999999999",), ("0.0049999999999999996",), ("1.005",), ("1e-05",), ("9999999999999999.0",), ("1e+16",)], "v string")
+    got = [r[0] for r in rows.select(LD._money(F.col("v"), S.MONEY_AMOUNT)).collect()]
+    assert got == [decimal.Decimal(x) for x in ("1.00", "0.00", "1.01", "0.00", "9999999999999999.00")] + [None]
