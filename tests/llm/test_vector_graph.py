@@ -25,9 +25,10 @@ def brute(rows, at_least=0.9):
     return {i: out.get(i, (0, i)) for i, _ in rows}
 
 
-@pytest.mark.parametrize("block", [1000, 60])
-def test_equals_all_pairs(spark, monkeypatch, block):
-    monkeypatch.setattr(vector_graph, "BLOCK", block)
+@pytest.mark.parametrize("blocks", [(1000, 4000), (40, 60)])
+def test_equals_all_pairs(spark, monkeypatch, blocks):
+    monkeypatch.setattr(vector_graph, "NODE_BLOCK", blocks[0])
+    monkeypatch.setattr(vector_graph, "QUERY_BLOCK", blocks[1])
     r = np.random.default_rng(4)
     base = r.normal(size=(60, 24))
     rows = [base[i % 60] + r.normal(size=24) * r.choice([0, 0.05, 0.15, 0.6]) for i in range(700)]
@@ -59,5 +60,12 @@ def test_near_pairs_meet_among_many_shards(spark, monkeypatch):
     assert linked >= 0.98 * len(pairs), linked
 
 
+def test_every_length_gets_links(spark):
+    r = np.random.default_rng(5)
+    rows = [(i, (r.normal(size=8 + i % 3) * 0.01 + 1).tolist()) for i in range(60)] + [(99, [1.0])]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>")
+    assert {g.vec_id: (g.n_links, g.component_id) for g in vector_graph.near_vectors(table).collect()} == {i: (19, i % 3) if i < 99 else (0, 99) for i, _ in rows}
+
+
 def test_empty_table(spark):
     assert vector_graph.near_vectors(spark.createDataFrame([], "vec_id bigint, embedding array<float>")).count() == 0
