@@ -1,9 +1,9 @@
 """Phrases whose words stand together more often than chance, counted in stripes.
 
 A stripe belongs to a phrase and counts the words that follow it. Tasks build stripes over
-megabytes of text at a time; equal stripes are then merged word by word. One merged
-stripe gives the counts of all phrases one word longer, and their sum is the phrase's own
-count, because the end of a piece of text is counted as a next word too.
+megabytes of text at a time; equal stripes are then merged word by word. A merged
+stripe gives the counts of all phrases one word longer, which are also what scores need of
+the parts of longer phrases, and what tells which phrases longer ones cover.
 """
 
 from __future__ import annotations
@@ -105,14 +105,14 @@ def _stripes(data: np.ndarray, offsets: np.ndarray, lang_of: np.ndarray, langs:
     bounds = np.append(np.cumsum(inside)[start] - 1, len(letters))
     words = pa.LargeStringArray.from_buffers(len(start), pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(letters)).dictionary_encode()
     known, code = words.dictionary.cast(pa.string()), words.indices.to_numpy().astype(np.int64)
-    size, hashes = len(known), np.append(_hash_each(known), np.uint64(0))
+    size, hashes = len(known), _hash_each(known)
     text = np.searchsorted(offsets, start, "right") - 1
     piece = np.cumsum(_ENDS_PIECE[data])[start]
     lang = lang_of[text]
     # How many words follow in the same piece, as far as it matters.
     ends = np.flatnonzero(np.append((np.diff(text) > 0) | (np.diff(piece) > 0), True))
     rest = ends[np.searchsorted(ends, np.arange(len(code)))] - np.arange(len(code))
-    at, may_follow = np.arange(len(code)), np.ones(len(code) + 1, bool)
+    at = np.arange(len(code))
     if length:
         at = np.flatnonzero(rest >= length - 1)
         h = _hash_each(langs)[lang[at]]
@@ -122,8 +122,9 @@ def _stripes(data: np.ndarray, offsets: np.ndarray, lang_of: np.ndarray, langs:
         passed = (field[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1
         at = at[passed]
         # A longer phrase is frequent only if its last words are too.
-        may_follow[:] = False
-        may_follow[at] = True
+        frequent_at = np.zeros(len(code) + 1, bool)
+        frequent_at[at] = True
+        at = at[(rest[at] >= length) & frequent_at[at + 1]]
         if not len(at):
             return
     phrase, first = lang[at], None
@@ -131,10 +132,8 @@ def _stripes(data: np.ndarray, offsets: np.ndarray, lang_of: np.ndarray, langs:
         phrase = np.unique(phrase * size + code[at + i], return_inverse=True)[1]
     _, first, phrase = np.unique(phrase, return_index=True, return_inverse=True)
     first = at[first]
-    follows = (rest[at] >= length) & may_follow[at + 1] if length else np.ones(len(at), bool)
-    after = np.where(follows, code[np.minimum(at + length, len(code) - 1)], size)
-    keys, n = np.unique(phrase * (size + 1) + after, return_counts=True)
-    owner, word = keys // (size + 1), keys % (size + 1)
+    keys, n = np.unique(phrase * size + code[at + length], return_counts=True)
+    owner, word = keys // size, keys % size
     hot, spelled = np.ones(len(first), bool), pa.repeat(pa.scalar("", pa.string()), len(first))
     is_hot = pc.is_in(known, value_set=frequent).to_numpy(zero_copy_only=False)
     for i in range(length):
@@ -146,7 +145,7 @@ def _stripes(data: np.ndarray, offsets: np.ndarray, lang_of: np.ndarray, langs:
     order = np.argsort(stripe, kind="stable")
     new = np.flatnonzero(np.diff(stripe[order], prepend=-1))
     owner, cuts = owner[order][new], pa.array(np.append(new, len(order)), pa.int32())
-    following = pa.concat_arrays([known, pa.nulls(1, pa.string())]).take(pa.array(word[order]))
+    following = known.take(pa.array(word[order]))
     yield pa.RecordBatch.from_arrays(
         [langs.take(pa.array(lang[first][owner])), spelled.take(pa.array(owner)), pa.array(section[order][new], pa.int32()),
          pa.ListArray.from_arrays(cuts, following), pa.ListArray.from_arrays(cuts, pa.array(n[order], pa.int64()))],
@@ -177,11 +176,11 @@ def _longer(stripes: DataFrame) -> DataFrame:
 
 
 def merged_stripes(docs: DataFrame, max_words: int = 3, min_count: int = 10, lang_col: str = "lang", text_col: str = "text") -> DataFrame:
-    """The stripe of every phrase of fewer than `max_words` words that occurs `min_count` times.
+    """The stripes of all phrases of fewer than `max_words` words that something follows `min_count` times.
 
     Returns (lang, prefix, total, longer): `longer` holds (next, n) for next words that follow at
     least `min_count` times. A phrase of very frequent words has its stripe in several rows,
-    by next word, whose totals add up to its count. The empty phrase has the number of all words.
+    by next word. The totals of the empty phrase add up to the number of all words.
 
     The texts are read once for each length, the empty phrase first. A phrase can only be
     frequent if its first and its last words are, so all others stay out of the next
@@ -195,10 +194,9 @@ def merged_stripes(docs: DataFrame, max_words: int = 3, min_count: int = 10, lan
         dealt = texts.mapInArrow(_count_stripes(length, field, frequent), STRIPES).repartition("lang", "prefix", "section")
         each = dealt.select("lang", "prefix", "section", F.explode(F.arrays_zip("next", "n")).alias("e"))
         each = each.groupBy("lang", "prefix", "section", F.col("e.next").alias("next")).agg(F.sum("e.n").alias("n"))
-        longer = F.when((F.col("n") >= min_count) & F.col("next").isNotNull(), F.struct("next", "n"))
+        longer = F.when(F.col("n") >= min_count, F.struct("next", "n"))
         merged = each.groupBy("lang", "prefix", "section").agg(F.sum("n").alias("total"), F.collect_list(longer).alias("longer"))
-        # A part of a stripe may be small although the whole is not.
-        levels.append(saved(merged.where((F.col("total") >= min_count) | (F.col("section") > 0)).drop("section"), "stripes"))
+        levels.append(saved(merged.where((F.size("longer") > 0) | (F.col("prefix") == "")).drop("section"), "stripes"))
         if length + 1 < max_words:
             found = _longer(levels[-1])
             field = spark.sparkContext.broadcast(_phrase_filter(found))
@@ -227,15 +225,15 @@ def collocations(docs: DataFrame, max_words: int = 3, min_count: int = 10, top:
     go by a, then by the phrase's bytes. All counts cover all texts and are exact.
     """
     stripes = merged_stripes(docs, max_words, min_count, lang_col, text_col)
-    counts = stripes.groupBy("lang", F.col("prefix").alias("part")).agg(F.sum("total").alias("f"))
-    phrases = saved(_longer(stripes.where("prefix <> ''")), "phrases")
+    counted = saved(_longer(stripes), "phrases")
     words, size = F.split("phrase", " "), F.size(F.split("phrase", " "))
+    phrases, counts = counted.where(size > 1), counted.where(size < max_words)
     inner = F.flatten(F.transform(F.sequence(F.lit(2), size - 1), lambda n: F.transform(F.sequence(F.lit(1), size - n + 1), lambda at: _join(words, at, n))))
     covering = phrases.where(size > 2).select("lang", F.explode(inner).alias("phrase"), "a").groupBy("lang", "phrase").agg(F.max("a").alias("most"))
     kept = phrases.join(covering, ["lang", "phrase"], "left").where(F.col("most").isNull() | (100 * F.col("most") < covered_percent * F.col("a")))
     cuts = kept.select("lang", "phrase", "a", F.explode(F.sequence(F.lit(1), size - 1)).alias("k"))
     cuts = cuts.select("*", _join(words, F.lit(1), F.col("k")).alias("left"), _join(words, F.col("k") + 1, size).alias("right"))
-    part = lambda side, name: counts.select("lang", F.col("part").alias(side), F.col("f").alias(name))
+    part = lambda side, name: counts.select("lang", F.col("phrase").alias(side), F.col("a").alias(name))
     cuts = cuts.join(part("left", "l"), ["lang", "left"]).join(part("right", "r"), ["lang", "right"])
     # Products pass 64 bits, so they are decimals without a fraction.
     whole = lambda name: F.col(name).cast("decimal(19,0)")
@@ -243,5 +241,5 @@ def collocations(docs: DataFrame, max_words: int = 3, min_count: int = 10, top:
     best = cuts.groupBy("lang", "phrase", "a").agg(F.min(F.struct(F.expr("above div below").alias("score"), "k", "l", "r")).alias("b"))
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     ranked = best.select("lang", "phrase", "a", "b.l", "b.r", "b.score").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
-    return ranked.join(counts.where("part = ''").select("lang", F.col("f").alias("n")), "lang").select(
+    return ranked.join(stripes.where("prefix = ''").groupBy("lang").agg(F.sum("total").alias("n")), "lang").select(
         "lang", F.col("rank").cast("bigint").alias("rank"), "phrase", "a", "l", "r", "n", "score")
