@@ -15,8 +15,8 @@ from ledgerline.llm import mixing, packing, passages, quality, queries, shingle_
 from ledgerline.llm.common import saved
 from ledgerline.sources.tables import read_table
 
-# Only documents that are clearly bad go: a good document lost costs more than a bad one kept.
-REJECT_BELOW = 0.2
+# Where bad is as likely as good. Few good documents score below it.
+REJECT_BELOW = 0.5
 
 
 def _with_length(docs: DataFrame) -> DataFrame:
