@@ -14,7 +14,7 @@ def nearest(features: list[str], centres: list[tuple[float, ...]]) -> Column:
     return F.array_min(F.array(*[one(i, c) for i, c in enumerate(centres)]))
 
 
-def segment(rows: DataFrame, features: list[str], k: int, stray: float = 0.002, max_rounds: int = 200) -> DataFrame:
+def segment(rows: DataFrame, features: list[str], k: int, stray: float = 0.005, max_rounds: int = 200) -> DataFrame:
     """Add `segment` (0 to k - 1): rows near each other by `features`, equal ones together.
 
     Starts from k equal shares of the sum of features, then moves every centre to the mean of
