@@ -64,3 +64,13 @@ def test_empty_table_nulls_and_repeats(docs):
     rows = [(None, "a b c"), (4, "a b c"), (4, "a b c"), (9, None), (9, None)]
     got = sorted(map(tuple, shingle_join.similar_documents(docs(rows)).collect()), key=str)
     assert got == [(4, 1, 4), (4, 1, 4), (9, 0, 9), (9, 0, 9), (None, 1, 4)]
+
+
+def test_one_document_of_each_group_stays(docs):
+    words = [f"word{i}" for i in range(120)]
+    near = [*words[:60], "other", *words[61:]]  # five of 121 shingles differ
+    far = [*words[:40], *(f"new{i}" for i in range(80))]
+    rows = [(7, " ".join(near)), (3, " ".join(words)), (9, " ".join(far)), (5, " ".join(words)), (1, None), (2, ""), (4, "short text"), (6, "short text")]
+    kept = shingle_join.drop_similar(docs(rows), width=5, percent=80)
+    assert sorted(r["doc_id"] for r in kept.collect()) == [1, 2, 3, 4, 9]
+    assert kept.columns == docs(rows).columns
