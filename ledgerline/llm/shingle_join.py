@@ -41,8 +41,10 @@ def _segment_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
 
     With s = |x| + |y|, linked sets differ in at most s (100 - p) / (100 + p) shingles.
     There are at least `spare` + 1 more segments than that, so a linked pair agrees on
-    more than `spare` segments, and segments of fewer than two shingles, which unrelated
-    sets share by chance, can be left out unless the set has more than `spare` of them.
+    more than `spare` segments. Segments of fewer than two shingles, which unrelated sets
+    share by chance, give no key. A set with more than `spare` of them is cut anew by
+    another hash as well, until a cut has no more. A pair meets at the first such cut of
+    either set: the other was cut that way too, and one segment they agree on is large.
     """
     n = len(shingles)
     band = int(np.log(n) / np.log(_BAND) + 1e-9)
@@ -53,15 +55,21 @@ def _segment_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     for b in bands:
         top = _BAND ** (b + 1)  # the smaller set of a pair that meets here is below this
         differ = int((top + top * 100 / percent) * (100 - percent) / (100 + percent)) + 1
-        spare = 1 + differ // 40
+        spare = 1 + differ // (40 if percent >= 90 else 12)  # above the share of small segments by chance
         count = differ + 1 + spare
-        segment = ((shingles >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)  # rises with the hash
-        size = np.bincount(segment.view(np.int64), minlength=count)
-        sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(shingles + np.uint64(b + 1)))])
-        total = np.diff(sums[np.concatenate([[0], np.cumsum(size)])])
-        key = mix(total + mix(np.arange(count, dtype=np.uint64) * np.uint64(1009) + np.uint64(b)))
-        small = size < 2
-        keys.append(key if small.sum() > spare else key[~small])
+        values, cut = shingles, 0
+        while True:
+            segment = ((values >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)  # rises with the hash
+            size = np.bincount(segment.view(np.int64), minlength=count)
+            sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(values + np.uint64(b + 1)))])
+            total = np.diff(sums[np.concatenate([[0], np.cumsum(size)])])
+            key = mix(total + mix(np.arange(count, dtype=np.uint64) * np.uint64(1009) + np.uint64(b) + np.uint64(cut << 40)))
+            small = size < 2
+            keys.append(key[~small])
+            if small.sum() <= spare:
+                break
+            cut += 1
+            values = np.sort(mix(shingles + np.uint64(cut)))
     return np.concatenate(keys)
 
 
@@ -78,6 +86,8 @@ def _band_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
 
 
 def _keys(shingles: np.ndarray, percent: int) -> np.ndarray:
+    if len(shingles) * (100 - percent) < percent:
+        return np.empty(0, np.uint64)  # one differing shingle is too many: it links with equal sets only
     return (_segment_keys if percent >= 88 else _band_keys)(shingles, percent)
 
 
