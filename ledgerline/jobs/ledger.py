@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import ledger as L
 from ledgerline.operators import profiling as P
-from ledgerline.operators.transfers import largest_deposits, trace
+from ledgerline.operators.transfers import largest_deposits, loops, trace
 from ledgerline.plans import models as M
 from ledgerline.sources import tables as src
 
@@ -106,6 +106,11 @@ def money_trace(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     return trace(transactions, largest_deposits(transactions, n))
 
 
+def circular_transfers(spark: SparkSession, root: str) -> DataFrame:
+    """Transfers that bring money back to the account it left, directly or through one other account."""
+    return loops(_typed_transactions(spark, root))
+
+
 def daily_ledger_proof(spark: SparkSession, root: str) -> DataFrame:
     """The bank's books day by day: money held against new accounts and postings."""
     raw_a = src.raw_log(spark, root, "account")

@@ -1,6 +1,8 @@
 """Money traced through transfers, changes followed from source to source, and erasure."""
 
 import os
+import random
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from ledgerline import schemas as S
 from ledgerline.jobs import coverage, dashboard, feed, ledger, models, privacy, recovery
 from ledgerline.jobs.landing import landed_rows
 from ledgerline.jobs.streams import cdc_stream_landing
-from ledgerline.operators.transfers import trace
+from ledgerline.operators.transfers import loops, trace
 from ledgerline.sources import tables as src
 
 
@@ -46,6 +48,33 @@ def test_a_long_way_round_may_arrive_first(spark):
     assert sorted(map(str, got)) == sorted(str(r) for r in got) and len(got) == len(plain_trace(rows, [(1, 1)]))
 
 
+def plain_loops(rows):
+    rows = sorted((i, a, b, m) for i, a, b, m in rows if None not in (a, b) and a != b)
+    best = {}
+    for n, (i, a, b, m) in enumerate(rows):
+        for k in range(n + 1, len(rows)):
+            j, c, d, last = rows[k]
+            if (c, d) == (b, a):
+                best[j] = max(best.get(j, (0,)), (i, j, a, m, last))
+            elif c == b:
+                for z, e, f, last in rows[k + 1 :]:
+                    if (e, f) == (d, a):
+                        best[z] = max(best.get(z, (0,)), (i, j, a, m, last))
+    return {(z, a, i, j, m, last) for z, (i, j, a, m, last) in best.items()}
+
+
+def test_loops_equal_all_chains(spark):
+    # Made-up transfers among a few accounts; account 0 is one side of most of them.
+    r = random.Random(5)
+    rows = [(i * 3, 0 if r.random() < 0.5 else r.randrange(12), r.choice([None, 0, *range(12)]), Decimal(r.randrange(9999)) / 100) for i in range(160)]
+    df = spark.createDataFrame([(*x, "transfer") for x in rows] + [(1, 1, 2, None, "deposit")],
+                               "transaction_id bigint, account_id bigint, related_account_id bigint, amount decimal(18,2), transaction_type string")
+    got = [tuple(x) for x in loops(df.repartition(6)).collect()]
+    want = plain_loops(rows)
+    assert len(got) == len(want) > 50 and set(got) == want
+    assert loops(df.where("transaction_type = 'deposit'")).isEmpty()
+
+
 def plain_coverage(spark, folder):
     copies, landed_to = {}, {}
     streamed = cdc_stream_landing(spark, folder).select("table_name", "seq", "ts_ms").collect()
