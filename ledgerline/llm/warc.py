@@ -110,6 +110,12 @@ def write_archives(pages: DataFrame, out: str, min_bytes: int = 0, date: str = "
     planned.mapInArrow(run, "value string").write.option("compression", "gzip").option("maxRecordsPerFile", RECORDS_PER_FILE).text(out)
 
 
+def _files(folder: str) -> tuple[pafs.FileSystem, str]:
+    """The file system of a folder, and its path there. Spark says s3a:// or s3n:// where Arrow says s3://."""
+    scheme, colon, rest = folder.partition("://")
+    return pafs.FileSystem.from_uri("s3://" + rest if colon and scheme in ("s3a", "s3n") else folder)
+
+
 def normalise(spark: SparkSession, archives: str, out: str) -> DataFrame:
     """Rewrite gzip archives with a member per record; returns (archive, records) for each.
 
@@ -117,7 +123,7 @@ def normalise(spark: SparkSession, archives: str, out: str) -> DataFrame:
     offsets and lengths. Both are written under a passing name and then renamed, so a task that
     is run again leaves whole files only.
     """
-    files, root = pafs.FileSystem.from_uri(out)
+    files, root = _files(out)
     files.create_dir(root, recursive=True)
 
     def put(files, path: str, chunks) -> None:
@@ -128,7 +134,7 @@ def normalise(spark: SparkSession, archives: str, out: str) -> DataFrame:
         files.move(passing, path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = pafs.FileSystem.from_uri(out)
+        files, root = _files(out)
         for batch in batches:
             names, counts = [], []
             for source, content in zip(batch.column("path").to_pylist(), batch.column("content")):
@@ -167,7 +173,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
         return int(urn.strip("<>").rpartition(":")[2]) if urn else None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = pafs.FileSystem.from_uri(folder)
+        files, root = _files(folder)
         name, archive = None, None
         for batch in batches:
             rows = []

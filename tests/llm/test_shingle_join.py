@@ -1,7 +1,9 @@
 """The similarity join against a comparison of all pairs."""
 
 import random
+from collections import Counter
 
+import numpy as np
 import pytest
 
 from ledgerline.llm import shingle_join
@@ -74,3 +76,28 @@ def test_one_document_of_each_group_stays(docs):
     kept = shingle_join.drop_similar(docs(rows), width=5, percent=80)
     assert sorted(r["doc_id"] for r in kept.collect()) == [1, 2, 3, 4, 9]
     assert kept.columns == docs(rows).columns
+
+
+def largest_family(keys_of, percent):
+    """Members of the largest family that keys make of unrelated sets with some common shingles."""
+    r = np.random.default_rng(percent)
+    root, first = list(range(6000)), {}
+
+    def find(i):
+        while root[i] != i:
+            i = root[i]
+        return i
+
+    for i in root[:]:
+        common = shingle_join.mix(r.integers(1, 3000, 1 + i % 12).astype(np.uint64))
+        own = r.integers(0, 2**63, i % 150).astype(np.uint64)
+        for key in keys_of(np.unique(np.concatenate([common, own])), percent).tolist():
+            a, b = find(i), find(first.setdefault(key, i))
+            root[max(a, b)] = min(a, b)
+    return max(Counter(map(find, root)).values())
+
+
+@pytest.mark.parametrize("percent", [88, 90, 95])
+def test_unrelated_sets_stay_apart(percent):
+    assert largest_family(shingle_join._keys, percent) <= 5
+    assert not len(shingle_join._keys(np.arange(1, 7, dtype=np.uint64), percent))

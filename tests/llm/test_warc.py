@@ -32,3 +32,12 @@ def test_small_payloads_and_empty_table(spark, scratch):
     got = {r.page_id: r.refers_to for r in warc.archive_pages(table, min_bytes=3).collect()}
     assert got == {1: None, 2: None, 3: 4, 4: None}
     assert warc.archive_pages(table.limit(0)).count() == 0
+
+
+def test_object_store_folders_get_the_name_that_arrow_knows(monkeypatch):
+    class Asked:
+        from_uri = staticmethod(lambda uri: uri)
+
+    monkeypatch.setattr(warc.pafs, "FileSystem", Asked)
+    assert [warc._files(f) for f in ("s3a://lake/warc", "s3://lake/warc", "file:///tmp/s3a://x", "/data/warc")] == [
+        "s3://lake/warc", "s3://lake/warc", "file:///tmp/s3a://x", "/data/warc"]
