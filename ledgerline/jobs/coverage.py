@@ -28,10 +28,11 @@ def _change_sources(spark: SparkSession, root: str) -> DataFrame:
     holds = lambda source: F.max(F.col("source") == source).alias(source)
     changes = copies.where("seq is not null").groupBy("table_name", "seq").agg(
         holds("in_raw"), holds("in_landed"), holds("in_stream"), F.min("ts_ms").alias("first_ts_ms"), F.max("ts_ms").alias("last_ts_ms"), F.min("message").alias("message"))
-    # One row a table. Rows without a change number tell how far landing came, too.
+    # One row a table, so it goes to the changes: joined by shuffling, a table's changes would all meet in one task.
+    # Rows without a change number tell how far landing came, too.
     landed_to = reduce(DataFrame.unionByName, parts).where("source = 'in_landed'").groupBy("table_name").agg(F.max("ts_ms").alias("landed_to"))
     lost = F.col("in_stream") & ~F.col("in_raw") & ~F.col("in_landed") & F.coalesce(F.col("first_ts_ms") < F.col("landed_to"), F.lit(False))
-    return changes.join(landed_to, "table_name", "left").withColumn("lost", lost).drop("landed_to")
+    return changes.join(F.broadcast(landed_to), "table_name", "left").withColumn("lost", lost).drop("landed_to")
 
 
 def change_coverage(spark: SparkSession, root: str) -> DataFrame:

@@ -103,6 +103,18 @@ def test_coverage_equals_following_each_change(spark, sf):
     assert (na, nb) == (0, 0), (a, b)
 
 
+def test_changes_of_a_table_do_not_meet_in_one_task(spark):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = coverage.change_coverage(spark, data_dir("sf0.001"))
+        df.collect()
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_a_lost_change_is_listed_with_its_message(spark, scratch):
     # A made-up message with a change that neither bucket nor raw table has, older than what landed.
     folder = data_dir("sf0.001")
