@@ -2,6 +2,7 @@
 
 import decimal
 import os
+import re
 
 import duckdb
 
@@ -142,3 +143,18 @@ def test_bootstrap_matches_duckdb(spark):
     streamed = out.where("origin = 'stream'")
     landed = streams_landed_accounts(spark, folder)
     assert streamed.count() == landed
+
+
+def test_a_busy_day_is_looked_back_on_without_sliding(spark):
+    # Made-up account 1 with 60,000 deposits on one day, and two later ones.
+    day = 86_400_000
+    deposits = spark.range(60_000).select("id", (F.col("id") * 1000).alias("ts_ms")).unionByName(spark.createDataFrame([(60_000, day + 500), (60_001, 9 * day)], "id bigint, ts_ms bigint"))
+    t = deposits.select(F.col("id").alias("transaction_id"), F.lit(1).cast("bigint").alias("account_id"), F.lit("deposit").alias("transaction_type"),
+                        F.lit(2).cast("decimal(18,2)").alias("amount"), F.lit(None).cast("bigint").alias("related_account_id"), "ts_ms")
+    none = spark.createDataFrame([], "transaction_id bigint, leg string, account_id bigint, delta decimal(18,2), balance_after decimal(38,2)")
+    features = L.risk_features(t, none)
+    frames = re.findall(r"specifiedwindowframe\((\w+), ([^,]+),", features._jdf.queryExecution().executedPlan().toString())
+    assert frames and all(start == "unboundedpreceding$()" for kind, start in frames if kind == "RangeFrame")
+    got = {r["transaction_id"]: (r["day_count"], r["day_amount"], r["since_previous_ms"]) for r in features.collect()}
+    assert len(got) == 60_002 and all(got[i] == (i, D(2 * i), 1000 if i else None) for i in range(60_000))
+    assert got[60_000] == (59_999, D(2 * 59_999), day + 500 - 59_999_000) and got[60_001] == (0, D(0), 8 * day - 500)
