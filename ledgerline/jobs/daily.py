@@ -1,6 +1,6 @@
 """The daily job with stored state: each run goes on from what the last one published.
 
-A run writes everything below a new folder of its own under `<target>/runs`. Its last write is one
+A run writes all it changed below a new folder of its own under `<target>/runs`. Its last write is one
 small file in `<target>/manifest`, named by the run time, that lists the run's tables. The
 newest of these files names the current published tables, so readers change over in one
 step, and a run that broke off leaves nothing that counts. Runs may share a process or
@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import json
 import uuid
-from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +19,8 @@ from ledgerline import schemas as S
 from ledgerline.jobs.common import successful_runs
 from ledgerline.jobs.landing import LEDGER, load_landed
 from ledgerline.operators import quality as Q
-from ledgerline.plans.refresh import RefreshState, advance_staging, instant_micros, run_refresh
+from ledgerline.plans.refresh import STORED_KEY, advance_staging, continue_refresh, instant_micros, run_refresh
+from ledgerline.plans.stored import read_stored
 from ledgerline.session import join_path, run_dir
 from ledgerline.sources import tables as src
 from ledgerline.storage import file_names, read_text, write_once
@@ -33,13 +33,15 @@ def manifest(spark: SparkSession, target: str, name: str | None = None) -> dict
     names = file_names(spark, join_path(target, MANIFEST))
     if not names or (name and name not in names):
         return None
-    return json.loads(read_text(spark, join_path(target, MANIFEST, name or names[-1])))
+    found = json.loads(read_text(spark, join_path(target, MANIFEST, name or names[-1])))
+    # Runs used to store every table whole, and named one folder for each.
+    return found | {part: {t: [x] if isinstance(x, str) else x for t, x in found[part].items()} for part in ("staged", "tables")}
 
 
 def published(spark: SparkSession, target: str, table: str) -> DataFrame:
     """A current table: 'fct_transactions', 'dim_customers', 'dim_account', 'history_customers',
     'history_account' or 'gate'."""
-    return spark.read.parquet(manifest(spark, target)["tables"][table])
+    return read_stored(spark, manifest(spark, target)["tables"][table], STORED_KEY.get(table))
 
 
 def _loaded(spark: SparkSession, loads: list[str], table: str) -> DataFrame:
@@ -74,18 +76,17 @@ def _publish(spark: SparkSession, root: str, target: str, run_at: str, name: str
         _loaded(spark, fresh, t).where(seen(None))) for t in S.TABLES}
     if last and all(rows.isEmpty() for rows in changes.values()):
         # The same staging gives the same tables, so they stay the current ones.
-        return last | {"run_at": run_at, "until": until, "loads": loads + fresh, "state": last["state"] | {"last_run_at": run_at}}
-    staged = {}
-    for t, rows in changes.items():
-        before = spark.read.parquet(last["staged"][t]) if last else None
-        staged[t] = join_path(folder, "staged", t)
-        advance_staging(spark, before, rows, S.PRIMARY_KEY[t], staged[t])
-    state = RefreshState(**last["state"]) if last else None
-    _, state = run_refresh(spark, {t: spark.read.schema(S.RAW_SCHEMA[t]).parquet(p) for t, p in staged.items()}, name.removesuffix(".json"), run_at,
-                           join_path(folder, "marts"), state, enforce=False, prestaged=True)
-    tables = {"fct_transactions": state.fact, "dim_customers": state.dim_customers, "dim_account": state.dim_account,
-              "history_customers": state.customers_history, "history_account": state.account_history, "gate": state.gate}
-    return {"run_at": run_at, "until": until, "loads": loads + fresh, "staged": staged, "state": asdict(state), "tables": tables}
+        return last | {"run_at": run_at, "until": until, "loads": loads + fresh}
+    marts = join_path(folder, "marts")
+    if last:
+        staged, tables = continue_refresh(spark, last["staged"], last["tables"], changes, run_at, marts)
+    else:
+        staged = {t: [join_path(folder, "staged", t)] for t in S.TABLES}
+        latest = {t: advance_staging(spark, None, rows, S.PRIMARY_KEY[t], *staged[t]) for t, rows in changes.items()}
+        _, state = run_refresh(spark, latest, name.removesuffix(".json"), run_at, marts, enforce=False, prestaged=True)
+        tables = {"fct_transactions": [state.fact], "dim_customers": [state.dim_customers], "dim_account": [state.dim_account],
+                  "history_customers": [state.customers_history], "history_account": [state.account_history], "gate": [state.gate]}
+    return {"run_at": run_at, "until": until, "loads": loads + fresh, "staged": staged, "tables": tables}
 
 
 def run_day(spark: SparkSession, root: str, target: str, run_at: str, enforce: bool = True) -> DataFrame:
@@ -106,7 +107,7 @@ def run_day(spark: SparkSession, root: str, target: str, run_at: str, enforce: b
             raise ValueError(f"run time {run_at} is before the last run {last['run_at']}")
         done = _publish(spark, root, target, run_at, name, last)
         write_once(spark, join_path(target, MANIFEST, name), json.dumps(done, indent=1))
-    report = Q.in_check_order(spark.read.parquet(done["tables"]["gate"]))
+    report = Q.in_check_order(spark.read.parquet(*done["tables"]["gate"]))
     if enforce:
         Q.enforce_gate(report.collect())
     return report.select("model", "row_count", "duplicate_keys", "null_keys", "passed")

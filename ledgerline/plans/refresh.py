@@ -11,12 +11,14 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerline import schemas as S
 from ledgerline.operators import quality as Q
-from ledgerline.operators.history import latest_per_key, scd2_merge, upsert
+from ledgerline.operators.history import latest_per_key, reject_duplicate_keys, scd2_merge, upsert
 from ledgerline.plans import models as M
+from ledgerline.plans.stored import FEW_KEYS, add_changes, read_stored, with_keys, write
 from ledgerline.session import join_path
 from ledgerline.storage import materialize
 
@@ -96,11 +98,12 @@ def run_refresh(spark: SparkSession, raw: dict[str, DataFrame], run_id, run_at:
     M.dim_account(hist_a).write.mode("overwrite").parquet(da_path)
     fact_path = join_path(target, "fct_transactions", run)
     # The source is written first, so the duplicate-key check and the merge read it
-    # instead of computing the join twice.
-    source_path = join_path(target, "fct_source", run)
+    # instead of computing the join twice. Without an earlier fact it is the fact.
+    source_path = join_path(target, "fct_source", run) if state.fact else fact_path
     M.fct_transactions(stg_t, stg_a).write.mode("overwrite").parquet(source_path)
-    upsert(_read(spark, state.fact), spark.read.parquet(source_path), "transaction_id").write.mode(
-        "overwrite").parquet(fact_path)
+    merged = upsert(_read(spark, state.fact), spark.read.parquet(source_path), "transaction_id")
+    if state.fact:
+        merged.write.mode("overwrite").parquet(fact_path)
     models = {
         "fct_transactions": spark.read.parquet(fact_path),
         "dim_customers": materialize(spark.read.parquet(dc_path), "dim_customers"),
@@ -126,3 +129,58 @@ def advance_staging(spark: SparkSession, previous: DataFrame | None, new_rows: D
     rows = new_rows if previous is None else previous.unionByName(new_rows.select(*previous.columns))
     latest_per_key(rows, key, order=order).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+STORED_KEY = {"fct_transactions": "transaction_id", "history_customers": "customer_id", "history_account": "account_id"}
+
+
+def continue_refresh(spark: SparkSession, staged: dict[str, list[str]], tables: dict[str, list[str]], changes: dict[str, DataFrame],
+                     run_at: str, target: str) -> tuple[dict[str, list[str]], dict[str, list[str]]]:
+    """The refresh at `run_at` that goes on from stored tables (see `plans.stored`), given the changes since the last one.
+
+    Gives the tables that `run_refresh` gives over all changes. Only keys with changes are staged
+    and merged into history, and only facts of changed transactions or of accounts that changed
+    hands are merged into the fact; dimensions are rebuilt in full and the gate counts every row.
+    `target` is a new folder. Returns the new staging and published tables.
+    """
+    t = F.lit(run_at).cast("timestamp")
+    before, latest, now = {}, {}, {}
+    for name, key in S.PRIMARY_KEY.items():
+        new = write(latest_per_key(changes[name], key), join_path(target, "changes", name))
+        before[name] = read_stored(spark, staged[name], key, only=new.select(key))
+        path = join_path(target, "staged", name)
+        latest[name] = advance_staging(spark, before[name], new, key, path)
+        now[name] = add_changes(spark, staged[name], latest[name], path, key)
+
+    out = dict(tables)
+    for name, shape, columns, tracked, dimension in (
+            ("customers", M.shape_customers, M.SCD2_CUSTOMERS, M.CUSTOMER_TRACKED, M.dim_customers),
+            ("account", M.shape_account, M.SCD2_ACCOUNT, M.ACCOUNT_TRACKED, M.dim_account)):
+        key, history = S.PRIMARY_KEY[name], f"history_{name}"
+        rows = shape(latest[name]).select(*columns)
+        merged = scd2_merge(read_stored(spark, tables[history], key, only=rows.select(key)), rows, key, tracked, t)
+        # Most changes open no version (a balance isn't tracked); such keys keep their stored history.
+        opened = merged.withColumn("_last", F.max("valid_from").over(Window.partitionBy(key))).where(F.col("_last") == t).drop("_last")
+        path = join_path(target, history)
+        out[history] = add_changes(spark, tables[history], write(opened, path), path, key)
+        out[f"dim_{name}"] = [join_path(target, f"dim_{name}")]
+        write(dimension(read_stored(spark, out[history], key)), *out[f"dim_{name}"])
+
+    owners = before["account"].select("account_id", F.col("customer_id").alias("_owner"), F.lit(True).alias("_known"))
+    moved = write(latest["account"].join(owners, "account_id", "left").where(
+        F.col("_known").isNull() | ~F.col("_owner").eqNullSafe(F.col("customer_id"))).select("account_id"), join_path(target, "moved_accounts"))
+    # Every stored version of a transaction is searched; one that has left the account since is only merged once more.
+    versions = spark.read.schema(S.RAW_TRANSACTIONS).parquet(*now["transactions"])
+    touched = write(latest["transactions"].select("transaction_id").unionByName(
+        with_keys(versions, moved, "account_id", moved.count() <= FEW_KEYS).select("transaction_id")).distinct(), join_path(target, "touched_transactions"))
+    rows = write(read_stored(spark, now["transactions"], "transaction_id", only=touched), join_path(target, "fct_source"))
+    accounts = read_stored(spark, now["account"], "account_id", only=rows.select("account_id").distinct())
+    fact, path = "fct_transactions", join_path(target, "fct_transactions")
+    source = write(M.fct_transactions(M.shape_transactions(rows), M.shape_account(accounts)), path)
+    reject_duplicate_keys(source, STORED_KEY[fact])
+    out[fact] = add_changes(spark, tables[fact], source, path, STORED_KEY[fact])
+
+    out["gate"] = [join_path(target, "gate")]
+    write(Q.gate_report({fact: read_stored(spark, out[fact], STORED_KEY[fact]),
+                         **{d: spark.read.parquet(*out[d]) for d in ("dim_customers", "dim_account")}}), *out["gate"])
+    return now, out

@@ -1,6 +1,7 @@
 """Daily runs that go on from stored state."""
 
 import os
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,9 +11,10 @@ from conftest import data_dir
 from ledgerline import schemas as S
 from ledgerline.__main__ import main
 from ledgerline.jobs import daily
-from ledgerline.operators.history import latest_per_key, scd2_merge
+from ledgerline.operators.history import latest_per_key, scd2_merge, upsert
 from ledgerline.operators.quality import QualityGateError
 from ledgerline.plans import models as M
+from ledgerline.plans import refresh, stored
 from ledgerline.sources import landing as LD
 from ledgerline.sources import tables as src
 
@@ -83,3 +85,53 @@ def test_a_failing_gate_keeps_the_new_state(spark, scratch):
     with pytest.raises(QualityGateError):
         daily.run_day(spark, folder, target, "1970-01-01T00:03:00Z")
     assert daily.manifest(spark, target)["run_at"] == "1970-01-01T00:03:00Z"
+
+
+def test_later_runs_store_only_changed_rows_and_publish_the_same(spark, scratch, monkeypatch):
+    # Made-up logs of a small bank: (minute of the change, rows).
+    def customer(i, minute, last="Obi"):
+        return (str(i), "Ada", last, f"{i}@x", None, "u", minute * 60_000, None, minute * 10_000 + i)
+
+    def account(i, owner, minute, balance=1):
+        return (i, owner, "SAVINGS", Decimal(balance), "USD", None, "u", minute * 60_000, None, minute * 10_000 + i)
+
+    def transaction(i, acct, minute, amount=5):
+        return (i, acct, "deposit", Decimal(amount), None, "COMPLETED", None, "u", minute * 60_000, None, minute * 10_000 + i)
+
+    logs = {
+        "customers": [customer(i, 1) for i in range(40)] + [customer(2, 2, "Eze")],
+        # Account 3 changes hands, 4 only its balance; 70 appears after its transaction; 3 goes back.
+        "account": [account(i, i % 40, 1) for i in range(60)] + [account(3, 9, 2), account(4, 4, 2, 7), account(70, 1, 2), account(3, 3, 3)],
+        # Transaction 5 leaves account 5 for 6; in the end half of all change.
+        "transactions": [transaction(i, i % 60, 1) for i in range(600)] + [transaction(600, 70, 1), transaction(5, 6, 2), transaction(601, 8, 2)]
+        + [transaction(i, i % 60, 3, 8) for i in range(300)],
+    }
+    folder, target = os.path.join(scratch, "tables"), os.path.join(scratch, "marts")
+    raw = {}
+    for t, rows in logs.items():
+        path = os.path.join(folder, f"{S.RAW_TABLE[t]}.parquet")
+        spark.createDataFrame(rows, S.RAW_SCHEMA[t]).write.parquet(path)
+        raw[t] = spark.read.parquet(path)
+    spark.createDataFrame([], S.LANDED_FILES).write.parquet(os.path.join(folder, "landed_files.parquet"))
+
+    state, written = None, []
+    for minute in (1, 2, 3):
+        if minute == 3:  # as if no key set fitted in memory
+            monkeypatch.setattr(stored, "FEW_KEYS", 0)
+            monkeypatch.setattr(refresh, "FEW_KEYS", 0)
+        at = f"1970-01-01T00:0{minute}:00Z"
+        daily.run_day(spark, folder, target, at, enforce=False)
+        _, state = refresh.run_refresh(spark, raw, minute, at, os.path.join(scratch, "whole"), state, enforce=False)
+        for table, path in (("fct_transactions", state.fact), ("history_customers", state.customers_history), ("history_account", state.account_history),
+                            ("dim_customers", state.dim_customers), ("dim_account", state.dim_account), ("gate", state.gate)):
+            got, want = (sorted(map(str, df.collect())) for df in (daily.published(spark, target, table), spark.read.parquet(path)))
+            assert got == want, (minute, table)
+        run = os.path.join(target, "runs", f"{daily.instant_micros(at):020d}-*", "marts", "fct_transactions")
+        written.append(spark.read.option("recursiveFileLookup", "true").parquet(run).count())
+    # Ten facts of account 3, and transactions 5, 600 and 601.
+    assert written[:2] == [601, 13]
+
+
+def test_a_null_key_is_replaced_like_any_other(spark):
+    old, new = (spark.createDataFrame(rows, "k string, v int") for rows in ([(None, 1), ("a", 1)], [(None, 2)]))
+    assert sorted(map(str, upsert(old, new, "k").collect())) == ["Row(k='a', v=1)", "Row(k=None, v=2)"]
